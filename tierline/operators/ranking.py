@@ -65,19 +65,19 @@ def value_prefix_counts(df: DataFrame, value: str, partitions: int | None = None
     )
 
 
-def percent_rank(
-    df: DataFrame, value: str, out: str = "rank_pct", partitions: int | None = None
+def percent_rank_from_prefix_counts(
+    df: DataFrame, value: str, prefix: DataFrame, out: str = "rank_pct"
 ) -> DataFrame:
-    """Add ``(r - 1) / (n - 1)`` where ``r - 1`` counts rows with a smaller value.
+    """Add the percent rank of ``value`` using prefix counts built from ``df``.
 
-    Ties share the lowest rank; nulls sort first (rank 0); the result is 0
-    when ``n`` is 1. Equals ``percent_rank() OVER (ORDER BY value)``.
+    The join back to the rows is on the value; a value held by a large share
+    of rows is one row on the prefix side, and adaptive execution splits the
+    skewed partition on the row side.
     """
-    ranks = value_prefix_counts(df, value, partitions)
     sizes = df.agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(value).isNull()).alias("_nulls")
     )
-    ranked = df.join(ranks.select(value, "smaller"), value, "left").crossJoin(F.broadcast(sizes))
+    ranked = df.join(prefix.select(value, "smaller"), value, "left").crossJoin(F.broadcast(sizes))
     smaller = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("smaller") + F.col("_nulls"))
     pct = F.when(F.col("_n") > 1, smaller.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(
         F.lit(0.0)
@@ -85,25 +85,43 @@ def percent_rank(
     return ranked.withColumn(out, pct).drop("smaller", "_n", "_nulls")
 
 
-def exact_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None
+def percent_rank(
+    df: DataFrame, value: str, out: str = "rank_pct", partitions: int | None = None
 ) -> DataFrame:
-    """One row with ``q0, q1, ...``: for each ``p``, the smallest value with at
-    least ``p * n`` non-null values at or below it. Null on empty input."""
-    ranks = value_prefix_counts(df, value, partitions)
-    n = ranks.agg(F.sum("cnt").alias("_n"))
+    """Add ``(r - 1) / (n - 1)`` where ``r - 1`` counts rows with a smaller value.
+
+    Ties share the lowest rank; nulls sort first (rank 0); the result is 0
+    when ``n`` is 1. Equals ``percent_rank() OVER (ORDER BY value)``.
+    """
+    return percent_rank_from_prefix_counts(df, value, value_prefix_counts(df, value, partitions), out)
+
+
+def cuts_from_prefix_counts(prefix: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
+    """One row ``q0, q1, ...``: per ``p`` the smallest value with at least
+    ``p * n`` values at or below it, from prefix counts. Null when empty."""
+    n = prefix.agg(F.sum("cnt").alias("_n"))
+    # Counts fit in 20 digits; a narrow decimal keeps p * n exact (a 38-digit
+    # operand would make Spark drop the fractional digits of the product).
     at_or_below = F.col("smaller") + F.col("cnt")
     cuts = [
         F.min(
             F.when(
-                at_or_below.cast("decimal(38,0)")
-                >= F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(p))),
+                at_or_below.cast("decimal(20,0)")
+                >= F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(p))),
                 F.col(value),
             )
         ).alias(f"q{i}")
         for i, p in enumerate(probs)
     ]
-    return ranks.crossJoin(F.broadcast(n)).agg(*cuts)
+    return prefix.crossJoin(F.broadcast(n)).agg(*cuts)
+
+
+def exact_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], partitions: int | None = None
+) -> DataFrame:
+    """One row with ``q0, q1, ...``: for each ``p``, the smallest value with at
+    least ``p * n`` non-null values at or below it. Null on empty input."""
+    return cuts_from_prefix_counts(value_prefix_counts(df, value, partitions), value, probs)
 
 
 def approx_quantiles(

@@ -55,6 +55,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
@@ -64,7 +66,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headered CSV output back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+    # The writer puts null as an empty field and an empty string as "". With
+    # a null marker that never occurs in text, only the missing field reads
+    # back as null and the quoted empty string stays empty.
+    return (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("nullValue", "\u0000")
+        .schema(schema)
+        .csv(path)
+    )
 
 
 def write_by_month(
