@@ -149,7 +149,7 @@ def iso_date_or_null(text: str | Column) -> Column:
     """
     t = col(text)
     return F.when(
-        t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))
+        t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
     )
 
 
