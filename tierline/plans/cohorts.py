@@ -114,7 +114,9 @@ def orders_by_month(orders: DataFrame, path: str) -> DataFrame:
     folders.
     """
     write_by_month(orders, path, "order_date", ["order_id"])
-    schema = orders.schema.add("order_year", T.IntegerType()).add("order_month", T.IntegerType())
+    schema = T.StructType(
+        [*orders.schema.fields, T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())]
+    )
     return orders.sparkSession.read.schema(schema).parquet(path)
 
 

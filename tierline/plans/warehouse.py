@@ -505,3 +505,11 @@ SELECT customer_id, count(*) AS order_count,
 FROM clean_orders GROUP BY customer_id HAVING count(*) > 1
 ORDER BY order_count DESC, customer_id LIMIT 20
 """
+
+REPORT_SCHEMA_SQL = """
+SELECT * FROM (VALUES
+  ('customer_name', 'string'), ('city', 'string'), ('total_spend', 'decimal(38,2)'),
+  ('order_count', 'bigint'), ('segment', 'string'), ('first_order_date', 'date'),
+  ('last_order_date', 'date')
+) AS t(col_name, data_type)
+"""

@@ -86,18 +86,25 @@ def write_by_month(
     year_col: str = "order_year",
     month_col: str = "order_month",
     target_partitions: int | None = None,
+    replace_all: bool = True,
 ) -> None:
     """Write ``df`` partitioned by year and month of ``date_col``.
 
     Rows are range-partitioned on the date and then ``order_cols`` before the
     write: tasks get balanced slices even when one month is much larger than
     the others, and each task writes into only one or two month folders
-    instead of one small file per month. Output is replaced; with dynamic
-    partition overwrite only the months present in ``df`` are replaced.
+    instead of one small file per month. ``replace_all`` replaces the whole
+    table (a full rebuild); otherwise only the months present in ``df`` are
+    replaced and the other months are kept.
     """
     with_parts = df.withColumns(
         {year_col: F.year(date_col).cast("int"), month_col: F.month(date_col).cast("int")}
     )
     n = target_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = with_parts.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in order_cols])
-    laid_out.write.mode("overwrite").partitionBy(year_col, month_col).parquet(path)
+    (
+        laid_out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .partitionBy(year_col, month_col)
+        .parquet(path)
+    )

@@ -1,0 +1,103 @@
+"""Per-order state function of the streaming merge.
+
+Kept free of other library imports and registered to be pickled by value,
+so Python workers run it without the package being installed on them.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("sign", T.IntegerType()),
+        T.StructField("arrived_us", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_amount", T.DecimalType(18, 2)),
+    ]
+)
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("arrived_us", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_amount", T.StringType()),
+    ]
+)
+VALUES = ["customer_id", "order_date", "status", "total_amount"]
+
+
+def _to_change(order_id: int, sign: int, version: dict) -> dict:
+    return {"order_id": order_id, "sign": sign, **version}
+
+
+def current_version_changes(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """State function for one order id: emit -old/+new when a newer line arrives."""
+    (order_id,) = key
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["arrived_us", "file_name", "line_no"]).iloc[-1]
+        cand = {
+            "arrived_us": int(top["arrived_us"]),
+            "file_name": top["file_name"],
+            "line_no": int(top["line_no"]),
+            "customer_id": int(top["customer_id"]),
+            "order_date": top["order_date"],
+            "status": top["status"],
+            "total_amount": top["total_amount"],
+        }
+        if best is None or (cand["arrived_us"], cand["file_name"], cand["line_no"]) > (
+            best["arrived_us"], best["file_name"], best["line_no"]
+        ):
+            best = cand
+    if best is None:
+        return
+    previous = None
+    if state.exists:
+        p = state.get
+        previous = {
+            "arrived_us": p[0], "file_name": p[1], "line_no": p[2], "customer_id": p[3],
+            "order_date": p[4], "status": p[5], "total_amount": _decimal(p[6]),
+        }
+        if (best["arrived_us"], best["file_name"], best["line_no"]) <= (
+            previous["arrived_us"], previous["file_name"], previous["line_no"]
+        ):
+            return
+    out = []
+    if previous is not None:
+        out.append(_to_change(order_id, -1, previous))
+    out.append(_to_change(order_id, 1, best))
+    state.update(
+        (
+            best["arrived_us"], best["file_name"], best["line_no"], best["customer_id"],
+            best["order_date"], best["status"], str(best["total_amount"]),
+        )
+    )
+    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+
+
+def _decimal(text: str) -> Decimal:
+    return Decimal(text)
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
