@@ -1,13 +1,15 @@
 """Spend and revenue analysis over retail files exposed to SQL.
 
-This area is written in Spark SQL, as an analyst team would: the inputs are
-registered as views and each result is a statement over them. Inside a
-single query the inputs are passed as DataFrame arguments to ``spark.sql``,
-so no session-wide name is needed. Purchases with a null customer id are
-dropped and identical repeated rows of either table count once.
-
-Per-customer sums are computed before any join, so a customer with a large
-share of all orders is reduced inside each task.
+This area is written in Spark SQL, as an analyst team would: the job
+registers the inputs as views and each result is a statement. Statements
+take their inputs as DataFrame arguments to ``spark.sql``, so no
+session-wide name is needed. Purchases with a null customer id are dropped
+and identical repeated rows of either table count once.
+
+Only one statement reads the orders: it reduces them to one row per
+customer id (reduced inside each task before the shuffle, so a customer
+with a large share of all orders costs no more than any other). Every
+result is a statement over those totals and the distinct customers.
 """
 
 from __future__ import annotations
@@ -20,90 +22,92 @@ from tierline.sources import read_input, write_parquet
 # Number of top spenders and the order count a multi-order customer exceeds.
 TOP_K, MORE_THAN = 3, 1
 
-# Statements over the inputs {customers} and {orders}.
-_ORDERS = "(SELECT DISTINCT * FROM {orders} WHERE customer_id IS NOT NULL)"
-_CUSTOMERS = "(SELECT DISTINCT * FROM {customers})"
-_TOTALS = (
-    "(SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_spend, "
+# Per-customer totals of the orders: the one statement that reads the orders.
+ORDER_TOTALS = (
+    "SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_spend, "
     "count(total_amount) AS amounts, count(*) AS order_count "
-    f"FROM {_ORDERS} GROUP BY customer_id)"
+    "FROM (SELECT DISTINCT * FROM {orders} WHERE customer_id IS NOT NULL) GROUP BY customer_id"
 )
+DISTINCT_CUSTOMERS = "SELECT DISTINCT * FROM {customers}"
 
-SPEND_PER_CUSTOMER = f"SELECT customer_id, total_spend FROM {_TOTALS}"
+# Statements over {totals} (ORDER_TOTALS) and {customers} (DISTINCT_CUSTOMERS).
+# Rows sharing an order id are copies of one order, so after removing
+# identical rows the row count per customer is its number of orders.
+SPEND_PER_CUSTOMER = "SELECT customer_id, total_spend FROM {totals}"
 
 TOP_SPENDERS = (
-    f"SELECT customer_id, total_spend FROM {_TOTALS} WHERE total_spend IS NOT NULL "
-    "ORDER BY total_spend DESC, customer_id LIMIT {k}"
+    "SELECT customer_id, total_spend FROM {totals} WHERE total_spend IS NOT NULL "
+    "ORDER BY total_spend DESC, customer_id LIMIT :k"
 )
 
+# A customer with any order with a non-null customer id has a totals row.
 CUSTOMERS_WITHOUT_ORDERS = (
-    f"SELECT c.* FROM {_CUSTOMERS} c LEFT ANTI JOIN {_ORDERS} o ON c.customer_id = o.customer_id"
+    "SELECT c.* FROM {customers} c LEFT ANTI JOIN {totals} t ON c.customer_id = t.customer_id"
 )
 
 REVENUE_BY_CITY = (
-    f"SELECT c.city, CAST(sum(t.total_spend) AS DECIMAL(38,2)) AS total_revenue "
-    f"FROM {_TOTALS} t JOIN {_CUSTOMERS} c ON t.customer_id = c.customer_id GROUP BY c.city"
+    "SELECT c.city, CAST(sum(t.total_spend) AS DECIMAL(38,2)) AS total_revenue "
+    "FROM {totals} t JOIN {customers} c ON t.customer_id = c.customer_id GROUP BY c.city"
 )
 
 AVERAGE_ORDER_VALUE = (
     "SELECT customer_id, try_divide(CAST(total_spend AS DOUBLE), CAST(amounts AS DOUBLE)) "
-    f"AS avg_total_amount FROM {_TOTALS}"
+    "AS avg_total_amount FROM {totals}"
 )
 
-MULTI_ORDER_CUSTOMERS = f"SELECT customer_id, order_count FROM {_TOTALS} WHERE order_count > {{more_than}}"
+MULTI_ORDER_CUSTOMERS = "SELECT customer_id, order_count FROM {totals} WHERE order_count > :more_than"
 
 CUSTOMER_SPEND_RANKING = (
     "SELECT c.*, coalesce(t.total_spend, CAST(0 AS DECIMAL(38,2))) AS total_spend "
-    f"FROM {_CUSTOMERS} c LEFT JOIN {_TOTALS} t ON c.customer_id = t.customer_id "
+    "FROM {customers} c LEFT JOIN {totals} t ON c.customer_id = t.customer_id "
     "ORDER BY total_spend DESC, c.customer_id"
 )
 
 CUSTOMERS_IN_CITY = (
-    f"SELECT customer_id, first_name, last_name, city FROM {_CUSTOMERS} "
+    "SELECT customer_id, first_name, last_name, city FROM {customers} "
     "WHERE city = :city ORDER BY customer_id"
 )
 
 
-def _run(spark: SparkSession, statement: str, customers=None, orders=None, args=None, **fmt) -> DataFrame:
-    frames = {}
-    if customers is not None:
-        frames["customers"] = customers
-    if orders is not None:
-        frames["orders"] = orders
-    return spark.sql(statement.replace("{k}", str(fmt.get("k", TOP_K))).replace(
-        "{more_than}", str(fmt.get("more_than", MORE_THAN))), args=args, **frames)
+def order_totals(spark: SparkSession, orders: DataFrame) -> DataFrame:
+    """Per customer id: spend, count of non-null amounts and order count."""
+    return spark.sql(ORDER_TOTALS, orders=orders)
 
 
-def spend_per_customer(spark: SparkSession, orders: DataFrame) -> DataFrame:
-    return _run(spark, SPEND_PER_CUSTOMER, orders=orders)
+def distinct_customers(spark: SparkSession, customers: DataFrame) -> DataFrame:
+    return spark.sql(DISTINCT_CUSTOMERS, customers=customers)
 
 
-def top_spenders(spark: SparkSession, orders: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _run(spark, TOP_SPENDERS, orders=orders, k=int(k))
+def spend_per_customer(spark: SparkSession, totals: DataFrame) -> DataFrame:
+    return spark.sql(SPEND_PER_CUSTOMER, totals=totals)
 
 
-def customers_without_orders(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _run(spark, CUSTOMERS_WITHOUT_ORDERS, customers, orders)
+def top_spenders(spark: SparkSession, totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    return spark.sql(TOP_SPENDERS, args={"k": int(k)}, totals=totals)
 
 
-def revenue_by_city(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _run(spark, REVENUE_BY_CITY, customers, orders)
+def customers_without_orders(spark: SparkSession, customers: DataFrame, totals: DataFrame) -> DataFrame:
+    return spark.sql(CUSTOMERS_WITHOUT_ORDERS, customers=customers, totals=totals)
 
 
-def average_order_value(spark: SparkSession, orders: DataFrame) -> DataFrame:
-    return _run(spark, AVERAGE_ORDER_VALUE, orders=orders)
+def revenue_by_city(spark: SparkSession, customers: DataFrame, totals: DataFrame) -> DataFrame:
+    return spark.sql(REVENUE_BY_CITY, customers=customers, totals=totals)
 
 
-def multi_order_customers(spark: SparkSession, orders: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
-    return _run(spark, MULTI_ORDER_CUSTOMERS, orders=orders, more_than=int(more_than))
+def average_order_value(spark: SparkSession, totals: DataFrame) -> DataFrame:
+    return spark.sql(AVERAGE_ORDER_VALUE, totals=totals)
 
 
-def customer_spend_ranking(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _run(spark, CUSTOMER_SPEND_RANKING, customers, orders)
+def multi_order_customers(spark: SparkSession, totals: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
+    return spark.sql(MULTI_ORDER_CUSTOMERS, args={"more_than": int(more_than)}, totals=totals)
+
+
+def customer_spend_ranking(spark: SparkSession, customers: DataFrame, totals: DataFrame) -> DataFrame:
+    return spark.sql(CUSTOMER_SPEND_RANKING, customers=customers, totals=totals)
 
 
 def customers_in_city(spark: SparkSession, customers: DataFrame, city: str) -> DataFrame:
-    return _run(spark, CUSTOMERS_IN_CITY, customers, args={"city": city})
+    return spark.sql(CUSTOMERS_IN_CITY, args={"city": city}, customers=customers)
 
 
 def spend_revenue_analysis_job(
@@ -116,19 +120,25 @@ def spend_revenue_analysis_job(
 ) -> DataFrame:
     """Expose the inputs as views, publish the seven results, return the ranking.
 
-    Each result is written under ``out_dir`` and replaced on rerun.
+    The orders are read once: their per-customer totals and the distinct
+    customers are written first, and the seven results are statements over
+    those two tables, one row per customer at most. Each result is written
+    under ``out_dir`` and replaced on rerun.
     """
     customers.createOrReplaceTempView(customers_view)
     orders.createOrReplaceTempView(orders_view)
-    c, o = spark.table(customers_view), spark.table(orders_view)
+    write_parquet(order_totals(spark, spark.table(orders_view)), f"{out_dir}/order_totals")
+    write_parquet(distinct_customers(spark, spark.table(customers_view)), f"{out_dir}/customers")
+    t = spark.read.parquet(f"{out_dir}/order_totals")
+    c = spark.read.parquet(f"{out_dir}/customers")
     outputs = {
-        "spend_per_customer": spend_per_customer(spark, o),
-        "top_spenders": top_spenders(spark, o),
-        "customers_without_orders": customers_without_orders(spark, c, o),
-        "revenue_by_city": revenue_by_city(spark, c, o),
-        "average_order_value": average_order_value(spark, o),
-        "multi_order_customers": multi_order_customers(spark, o),
-        "customer_spend_ranking": customer_spend_ranking(spark, c, o),
+        "spend_per_customer": spend_per_customer(spark, t),
+        "top_spenders": top_spenders(spark, t),
+        "customers_without_orders": customers_without_orders(spark, c, t),
+        "revenue_by_city": revenue_by_city(spark, c, t),
+        "average_order_value": average_order_value(spark, t),
+        "multi_order_customers": multi_order_customers(spark, t),
+        "customer_spend_ranking": customer_spend_ranking(spark, c, t),
     }
     for name, df in outputs.items():
         write_parquet(df, f"{out_dir}/{name}")
@@ -141,40 +151,45 @@ def spend_revenue_analysis_job(
 CITY = "Martislo"
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "shoppers"), read_input(spark, data_dir, "purchases")
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_totals(spark, read_input(spark, data_dir, "purchases"))
+
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_customers(spark, read_input(spark, data_dir, "shoppers"))
 
 
 def run_customers_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers_in_city(spark, read_input(spark, data_dir, "shoppers"), CITY)
+    return customers_in_city(spark, _customers(spark, data_dir), CITY)
 
 
 def run_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend_per_customer(spark, read_input(spark, data_dir, "purchases"))
+    return spend_per_customer(spark, _totals(spark, data_dir))
 
 
 def run_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_spenders(spark, read_input(spark, data_dir, "purchases"))
+    return top_spenders(spark, _totals(spark, data_dir))
 
 
 def run_customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers_without_orders(spark, *_inputs(spark, data_dir))
+    return customers_without_orders(spark, _customers(spark, data_dir), _totals(spark, data_dir))
 
 
 def run_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_city(spark, *_inputs(spark, data_dir))
+    return revenue_by_city(spark, _customers(spark, data_dir), _totals(spark, data_dir))
 
 
 def run_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_order_value(spark, read_input(spark, data_dir, "purchases"))
+    return average_order_value(spark, _totals(spark, data_dir))
 
 
 def run_multi_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return multi_order_customers(spark, read_input(spark, data_dir, "purchases"))
+    return multi_order_customers(spark, _totals(spark, data_dir))
 
 
 def run_spend_revenue_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, orders = _inputs(spark, data_dir)
+    customers = read_input(spark, data_dir, "shoppers")
+    orders = read_input(spark, data_dir, "purchases")
     return spend_revenue_analysis_job(spark, customers, orders, new_run_folder(spark, "spend-analysis"))
 
 
