@@ -114,3 +114,22 @@ def _date(s):
     import datetime as dt
 
     return dt.date.fromisoformat(s)
+
+
+def test_unique_customers_from_records_with_repeats_and_null_city(spark):
+    # Made-up records: key 1 repeated identically, key 2 with a null and a
+    # non-null city, key 3 with a null city only.
+    records = spark.createDataFrame(
+        [
+            (1, "A", "X", Decimal("1.00")),
+            (1, "A", "X", Decimal("1.00")),
+            (2, "B", None, Decimal("1.00")),
+            (2, "B", "Y", Decimal("1.00")),
+            (3, "C", None, Decimal("2.00")),
+        ],
+        "customer_id long, customer_name string, city string, account_balance decimal(18,2)",
+    )
+    got = sorted(tuple(r) for r in wh.unique_customers(records).collect())
+    assert got == [(1, "A", "X"), (3, "C", None)]
+    amb = [tuple(r) for r in wh.ambiguous_customer_keys(records.distinct()).collect()]
+    assert amb == [(2, 2)]

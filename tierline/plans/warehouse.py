@@ -36,25 +36,24 @@ LOW, HIGH = 5000, 10000
 # ---------------------------------------------------------------- cleaning
 
 
+def customer_records(accounts: DataFrame) -> DataFrame:
+    """Accounts rows that pass cleaning, projected to the clean columns; repeats kept."""
+    return accounts.filter(
+        F.col("c_custkey").isNotNull() & F.col("c_name").isNotNull() & (F.col("c_acctbal") >= 0)
+    ).select(
+        F.col("c_custkey").alias("customer_id"),
+        F.col("c_name").alias("customer_name"),
+        tf.city_from_address("c_address").alias("city"),
+        F.col("c_acctbal").alias("account_balance"),
+    )
+
+
 def clean_customers(accounts: DataFrame) -> DataFrame:
     """Customers with a key, a name and a non-negative balance, city from the address.
 
     One row per distinct ``customer_id, customer_name, city, account_balance``.
     """
-    return (
-        accounts.filter(
-            F.col("c_custkey").isNotNull()
-            & F.col("c_name").isNotNull()
-            & (F.col("c_acctbal") >= 0)
-        )
-        .select(
-            F.col("c_custkey").alias("customer_id"),
-            F.col("c_name").alias("customer_name"),
-            tf.city_from_address("c_address").alias("city"),
-            F.col("c_acctbal").alias("account_balance"),
-        )
-        .distinct()
-    )
+    return customer_records(accounts).distinct()
 
 
 def clean_orders(account_orders: DataFrame) -> DataFrame:
@@ -86,16 +85,18 @@ def ambiguous_customer_keys(customers: DataFrame) -> DataFrame:
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """Clean customers whose key has exactly one record: id, name, city."""
+    """Customers whose key has exactly one distinct clean record: id, name, city.
+
+    A key has one distinct record exactly when the smallest and the largest
+    of its records are equal, so one aggregate over the records (repeats
+    allowed, reduced inside each task) decides it without a prior distinct.
+    """
+    record = F.struct("customer_name", "city", "account_balance")
     return (
         customers.groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("_records"),
-            F.min("customer_name").alias("customer_name"),
-            F.min("city").alias("city"),
-        )
-        .filter(F.col("_records") == 1)
-        .drop("_records")
+        .agg(F.min(record).alias("_lo"), F.max(record).alias("_hi"))
+        .filter(F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select("customer_id", F.col("_lo.customer_name").alias("customer_name"), F.col("_lo.city").alias("city"))
     )
 
 
@@ -110,7 +111,11 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 
 def buyers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Unambiguous clean customers with at least one clean order, with totals."""
+    """Unambiguous clean customers with at least one clean order, with totals.
+
+    ``customers`` may be clean customers or the undeduplicated
+    :func:`customer_records`; ``orders`` must be clean (distinct) orders.
+    """
     return order_totals(orders).join(unique_customers(customers), "customer_id", "inner")
 
 
@@ -311,7 +316,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _clean_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     accounts, orders = _inputs(spark, data_dir)
-    return clean_customers(accounts), clean_orders(orders)
+    return customer_records(accounts), clean_orders(orders)
 
 
 def run_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
