@@ -39,11 +39,19 @@ def test_matches_reference_sql(spark, folder, run, sql, ordered):
     assert_same(run(spark, data_dir(folder)), data_dir(folder), sql, ordered)
 
 
-def test_ranking_is_ordered_by_spend(spark):
+def test_ranking_has_one_row_per_customer(spark):
     rows = sp.run_spend_revenue_analysis_job(spark, data_dir("sf0.01")).collect()
-    # Read back from files, so check the order of the written ranking by value.
-    spends = [r.total_spend for r in rows]
-    assert len(spends) == len({r.customer_id for r in rows})
+    assert len(rows) == len({r.customer_id for r in rows})
+
+
+def test_ranking_statement_orders_by_spend(spark):
+    shoppers = sp.read_input(spark, data_dir("odd"), "shoppers")
+    purchases = sp.read_input(spark, data_dir("odd"), "purchases")
+    ranking = sp.customer_spend_ranking(
+        spark, sp.distinct_customers(spark, shoppers), sp.order_totals(spark, purchases)
+    ).collect()
+    keys = [(-r.total_spend, r.customer_id) for r in ranking]
+    assert keys == sorted(keys)
 
 
 def _profile_rows(spark, spends):
@@ -70,6 +78,20 @@ def test_distributed_rank_equals_window_percent_rank(spark, spends):
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, window.collect()))
 
 
+def test_hot_value_is_joined_from_the_broadcast_side(spark):
+    # A third of the rows share one value, plus nulls and many cold values.
+    spends = [Decimal("0.00")] * 400 + [Decimal(x) for x in range(1, 801)] + [None] * 10
+    df = _profile_rows(spark, spends)
+    ours = percent_rank(df, "total_spend", "pct", partitions=8)
+    window = df.select(
+        "customer_id", F.percent_rank().over(Window.orderBy("total_spend")).alias("pct")
+    )
+    assert sorted(map(tuple, ours.select("customer_id", "pct").collect())) == sorted(
+        map(tuple, window.collect())
+    )
+    assert ours.count() == len(spends)
+
+
 def test_prefix_counts_same_after_repartition(spark):
     df = _profile_rows(spark, [Decimal(x % 50) for x in range(1000)])
     a = sorted(map(tuple, value_prefix_counts(df, "total_spend", 3).collect()))

@@ -2,6 +2,7 @@
 
 from tierline.operators.ranking import (
     approx_quantiles,
+    attach_by_value,
     exact_quantiles,
     percent_rank,
     value_prefix_counts,
@@ -21,6 +22,7 @@ from tierline.operators.relational import (
 
 __all__ = [
     "approx_quantiles",
+    "attach_by_value",
     "cleaning_impact",
     "complete_rows",
     "drop_nulls",

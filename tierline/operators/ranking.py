@@ -65,19 +65,45 @@ def value_prefix_counts(df: DataFrame, value: str, partitions: int | None = None
     )
 
 
+def attach_by_value(
+    df: DataFrame, value: str, per_value: DataFrame, columns: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Left-join ``columns`` of a one-row-per-value table (with ``cnt``) to rows.
+
+    A value can hold a large share of the rows (a spend of 0 shared by a
+    third of all customers). Values holding more than ``1/P`` of the rows --
+    at most ``P`` of them, so the table is bounded by the partition count --
+    are joined from a broadcast table; the other values go through a shuffle
+    join in which no value is hot; null values skip the join. No join task
+    receives a hot value.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = per_value.agg(F.sum("cnt").alias("_total"))
+    hot = (
+        per_value.crossJoin(F.broadcast(total))
+        .filter(F.col("cnt") * F.lit(n_parts) > F.col("_total"))
+        .select(value, *columns, F.lit(True).alias("_hot"))
+    )
+    tagged = df.join(F.broadcast(hot), value, "left")
+    hot_rows = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+    null_rows = tagged.filter(F.col(value).isNull()).drop("_hot")
+    cold_rows = (
+        tagged.filter(F.col("_hot").isNull() & F.col(value).isNotNull())
+        .drop("_hot", *columns)
+        .join(per_value.select(value, *columns), value, "left")
+    )
+    return hot_rows.unionByName(null_rows).unionByName(cold_rows)
+
+
 def percent_rank_from_prefix_counts(
     df: DataFrame, value: str, prefix: DataFrame, out: str = "rank_pct"
 ) -> DataFrame:
-    """Add the percent rank of ``value`` using prefix counts built from ``df``.
-
-    The join back to the rows is on the value; a value held by a large share
-    of rows is one row on the prefix side, and adaptive execution splits the
-    skewed partition on the row side.
-    """
+    """Add the percent rank of ``value`` using prefix counts built from ``df``."""
     sizes = df.agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(value).isNull()).alias("_nulls")
     )
-    ranked = df.join(prefix.select(value, "smaller"), value, "left").crossJoin(F.broadcast(sizes))
+    ranked = attach_by_value(df, value, prefix, ["smaller"]).crossJoin(F.broadcast(sizes))
     smaller = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("smaller") + F.col("_nulls"))
     pct = F.when(F.col("_n") > 1, smaller.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(
         F.lit(0.0)

@@ -169,7 +169,14 @@ def department_roster(departments: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def unassigned_employees(staff: DataFrame, assignments: DataFrame) -> DataFrame:
-    return staff.join(assignments.select("emp_id"), "emp_id", "left_anti").select("emp_id", "emp_name")
+    """Employees with no assignment row.
+
+    Assigned ids are de-duplicated first (reduced inside each task), so an
+    employee with a very large number of assignment rows sends one row per
+    task to the join instead of all of them.
+    """
+    assigned = assignments.select("emp_id").distinct()
+    return staff.join(assigned, "emp_id", "left_anti").select("emp_id", "emp_name")
 
 
 def project_counts(projects: DataFrame) -> DataFrame:
@@ -187,7 +194,9 @@ def employee_department_projects(staff: DataFrame, projects: DataFrame) -> DataF
 
 
 def empty_departments(departments: DataFrame, staff: DataFrame) -> DataFrame:
-    return departments.join(staff.select("department_id"), "department_id", "left_anti").select(
+    """Departments no employee belongs to; staff department ids are de-duplicated first."""
+    staffed = staff.select("department_id").distinct()
+    return departments.join(staffed, "department_id", "left_anti").select(
         "department_id", "department_name"
     )
 
