@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.operators.ranking import attach_by_value
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``order``; end ``order`` with a unique key.
@@ -126,7 +128,14 @@ def with_group_value(
 
     The groups are aggregated first (partial aggregation per task) and
     joined back on the key; rows with a null key have no group and drop
-    out, as a correlated equality does.
+    out, as a correlated equality does. Groups holding a large share of the
+    rows are joined from a bounded broadcast table (see
+    :func:`attach_by_value`), so no join task
+    receives a whole hot group.
     """
-    groups = df.filter(F.col(key).isNotNull()).groupBy(key).agg(value.alias(name))
-    return df.join(groups, key, "inner")
+    groups = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(value.alias(name), F.count(F.lit(1)).alias("cnt"))
+    )
+    return attach_by_value(df.filter(F.col(key).isNotNull()), key, groups, [name])
