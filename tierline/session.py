@@ -16,8 +16,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings a job relies on: adaptive execution re-plans joins and partition
-# counts at runtime from measured sizes, and splits skewed join partitions.
+# counts at runtime from measured sizes, and splits skewed join partitions;
+# the streaming merge keeps one state row per order id, so its state lives
+# in RocksDB on local disk (checkpointed to the shared folder) rather than
+# on the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
