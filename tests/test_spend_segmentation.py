@@ -24,6 +24,8 @@ CASES = [
     (sp.run_spend_revenue_analysis_job, sp.CUSTOMER_SPEND_RANKING_SQL, False),
     (sg.run_customer_spend_profile, sg.CUSTOMER_SPEND_PROFILE_SQL, False),
     (sg.run_segment_by_threshold, sg.SEGMENT_BY_THRESHOLD_SQL, False),
+    (sg.run_segment_by_sql_case, sg.SEGMENT_BY_SQL_CASE_SQL, False),
+    (sg.run_segment_method_comparison, sg.SEGMENT_METHOD_COMPARISON_SQL, False),
     (sg.run_segment_by_bucket, sg.SEGMENT_BY_BUCKET_SQL, False),
     (sg.run_segment_by_quantile, sg.SEGMENT_BY_QUANTILE_SQL, False),
     (sg.run_segment_by_rank, sg.SEGMENT_BY_RANK_SQL, False),

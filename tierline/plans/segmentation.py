@@ -218,6 +218,15 @@ def run_segment_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_threshold(_profile(spark, data_dir))
 
 
+def run_segment_by_sql_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_sql_case(_profile(spark, data_dir))
+
+
+def run_segment_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-method comparison itself, computed without publishing anything."""
+    return method_comparison(_profile(spark, data_dir))
+
+
 def run_segment_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_bucket(_profile(spark, data_dir))
 
@@ -301,6 +310,10 @@ CUSTOMER_SPEND_PROFILE_SQL = SPEND_PROFILE_CTES_SQL + "SELECT * FROM profile"
 SEGMENT_BY_THRESHOLD_SQL = SPEND_PROFILE_CTES_SQL + (
     "SELECT customer_id, total_spend, m1 AS segment FROM labelled"
 )
+SEGMENT_BY_SQL_CASE_SQL = SPEND_PROFILE_CTES_SQL + (
+    "SELECT customer_id, total_spend, m2 AS segment FROM labelled"
+)
+SEGMENT_METHOD_COMPARISON_SQL = SPEND_PROFILE_CTES_SQL + "SELECT * FROM comparison"
 SEGMENT_BY_BUCKET_SQL = SPEND_PROFILE_CTES_SQL + (
     "SELECT customer_id, total_spend, CAST(bucket_index AS INTEGER) AS bucket_index, m3 AS segment FROM labelled"
 )
