@@ -152,3 +152,9 @@ def test_pivot_has_zero_for_empty_tier(spark):
         "method string, segment string, customer_count long, total_revenue decimal(38,2), avg_spend decimal(38,2)",
     )
     assert [tuple(r) for r in sg.method_pivot(comparison).collect()] == [("m", 2, 0, 0)]
+
+
+def test_nan_spend_has_no_bucket(spark):
+    df = spark.createDataFrame([(1, float("nan")), (2, 100.0), (3, None)], "customer_id long, total_spend double")
+    got = {r.customer_id: (r.bucket_index, r.segment) for r in sg.by_bucket(df).collect()}
+    assert got == {1: (None, "Unknown"), 2: (2, "Gold"), 3: (None, "Unknown")}

@@ -133,3 +133,16 @@ def test_unique_customers_from_records_with_repeats_and_null_city(spark):
     assert got == [(1, "A", "X"), (3, "C", None)]
     amb = [tuple(r) for r in wh.ambiguous_customer_keys(records.distinct()).collect()]
     assert amb == [(2, 2)]
+
+
+def test_summaries_of_empty_input(spark):
+    from tierline import schemas
+    from tierline.plans import retail
+
+    empty_report = spark.createDataFrame([], schemas.CUSTOMER_REPORT)
+    assert [tuple(r) for r in wh.report_summary(empty_report).collect()] == [(0, 0, None, None, None, None)]
+    empty_retail = spark.createDataFrame(
+        [], "customer_id long, first_name string, last_name string, email string, city string, "
+        "state string, total_spend decimal(38,2), order_count long"
+    )
+    assert [tuple(r) for r in retail.order_report_totals(empty_retail).collect()] == [(None, None, 0)]

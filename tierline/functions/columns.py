@@ -74,7 +74,8 @@ def bucket_index(value: str | Column, splits: Sequence[float]) -> Column:
             conds.append(v >= F.lit(Decimal(str(lo))))
         if not (isinstance(hi, float) and math.isinf(hi)):
             conds.append(v <= F.lit(Decimal(str(hi))) if i == last else v < F.lit(Decimal(str(hi))))
-        cond = v.isNotNull()
+        # Spark orders NaN above every number, so rule it out explicitly.
+        cond = v.isNotNull() & ~F.isnan(v.cast("double"))
         for c in conds:
             cond = cond & c
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
@@ -106,7 +107,8 @@ def mean_half_up(total: str | Column, count: str | Column, scale: int = 2) -> Co
     Exact for any count: the quotient is formed with integer division on
     the value scaled to whole units, so there is no intermediate rounding
     (``round(avg(x), 2)`` rounds twice once ``avg`` has cut its scale).
-    Null when ``count`` is 0 or the total is null.
+    Null when ``count`` is 0 or the total is null. ``total`` must have at
+    most ``scale`` decimals, as sums of money (or of counts) do.
     """
     factor = 10**scale
     units = (col(total).cast("decimal(38,6)") * F.lit(factor)).cast("decimal(38,0)")
