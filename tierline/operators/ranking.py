@@ -86,14 +86,15 @@ def attach_by_value(
         .select(value, *columns, F.lit(True).alias("_hot"))
     )
     tagged = df.join(F.broadcast(hot), value, "left")
-    hot_rows = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
-    null_rows = tagged.filter(F.col(value).isNull()).drop("_hot")
+    # Hot values got their columns from the broadcast join; null values match
+    # nothing anywhere and keep nulls. Only the cold values need the shuffle.
+    done = tagged.filter(F.col("_hot").isNotNull() | F.col(value).isNull()).drop("_hot")
     cold_rows = (
         tagged.filter(F.col("_hot").isNull() & F.col(value).isNotNull())
         .drop("_hot", *columns)
         .join(per_value.select(value, *columns), value, "left")
     )
-    return hot_rows.unionByName(null_rows).unionByName(cold_rows)
+    return done.unionByName(cold_rows)
 
 
 def percent_rank_from_prefix_counts(
