@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline import functions as tf
 from tierline.operators import top_k
 from tierline.plans import warehouse as wh
-from tierline.schemas import CUSTOMER_REPORT
 from tierline.session import new_run_folder
 from tierline.sources import read_csv_as_text, write_by_month, write_csv, write_parquet
 
 # Cohort parameters: the tier to select, the high-value spend bound and the
 # order count that makes a customer active.
 TIER, ABOVE, AT_LEAST = "Gold", 5000000, 30
-REPORT_COLUMNS = [f.name for f in CUSTOMER_REPORT.fields]
 
 
 def cohort_by_tier(report: DataFrame, tier: str = TIER) -> DataFrame:
