@@ -112,7 +112,7 @@ def header_check(
     expected = ",".join(f.name for f in schema.fields)
     normalized = F.array_join(
         F.transform(
-            F.split(F.regexp_replace(F.col("header"), "^﻿", ""), ","),
+            F.split(F.regexp_replace(F.col("header"), "^\\x{FEFF}", ""), ","),
             lambda c: F.lower(F.trim(F.regexp_replace(c, '"', ""))),
         ),
         ",",
