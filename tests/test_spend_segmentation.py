@@ -158,3 +158,11 @@ def test_nan_spend_has_no_bucket(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, 100.0), (3, None)], "customer_id long, total_spend double")
     got = {r.customer_id: (r.bucket_index, r.segment) for r in sg.by_bucket(df).collect()}
     assert got == {1: (None, "Unknown"), 2: (2, "Gold"), 3: (None, "Unknown")}
+
+
+def test_rank_and_quantiles_of_empty_input(spark):
+    empty = _profile_rows(spark, [])
+    assert percent_rank(empty, "total_spend", "pct", partitions=4).count() == 0
+    assert [tuple(r) for r in exact_quantiles(empty, "total_spend", [0.33, 0.66]).collect()] == [(None, None)]
+    assert sg.by_quantile(empty).count() == 0
+    assert sg.by_rank(empty).count() == 0
