@@ -358,147 +358,147 @@ def lookup_name(staff: DataFrame) -> str | None:
     return row.emp_name if row else None
 
 
-def run_department_payroll(spark, data_dir):
+def run_department_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_payroll(_staff(spark, data_dir))
 
 
-def run_department_stats(spark, data_dir):
+def run_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_stats(_staff(spark, data_dir))
 
 
-def run_hires_per_year(spark, data_dir):
+def run_hires_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return hires_per_year(_staff(spark, data_dir))
 
 
-def run_busy_hiring_years(spark, data_dir):
+def run_busy_hiring_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy_hiring_years(_staff(spark, data_dir))
 
 
-def run_best_paid_department(spark, data_dir):
+def run_best_paid_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_paid_department(_staff(spark, data_dir))
 
 
-def run_best_paid_department_name(spark, data_dir):
+def run_best_paid_department_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_paid_department_name(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def run_large_departments(spark, data_dir):
+def run_large_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return large_departments(_staff(spark, data_dir))
 
 
-def run_high_average_departments(spark, data_dir):
+def run_high_average_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_average_departments(_staff(spark, data_dir))
 
 
-def run_low_payroll_departments(spark, data_dir):
+def run_low_payroll_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return low_payroll_departments(_staff(spark, data_dir))
 
 
-def run_high_maximum_departments(spark, data_dir):
+def run_high_maximum_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_maximum_departments(_staff(spark, data_dir))
 
 
-def run_large_well_paid_departments(spark, data_dir):
+def run_large_well_paid_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return large_well_paid_departments(_staff(spark, data_dir))
 
 
-def run_largest_department(spark, data_dir):
+def run_largest_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return largest_department(_staff(spark, data_dir))
 
 
-def run_employee_departments(spark, data_dir):
+def run_employee_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_departments(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def run_project_departments(spark, data_dir):
+def run_project_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_departments(_projects(spark, data_dir), _departments(spark, data_dir))
 
 
-def run_employee_project_names(spark, data_dir):
+def run_employee_project_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_project_names(
         _staff(spark, data_dir), read_input(spark, data_dir, "assignments"), _projects(spark, data_dir)
     )
 
 
-def run_employee_roster(spark, data_dir):
+def run_employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_roster(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def run_department_roster(spark, data_dir):
+def run_department_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_roster(_departments(spark, data_dir), _staff(spark, data_dir))
 
 
-def run_unassigned_employees(spark, data_dir):
+def run_unassigned_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return unassigned_employees(_staff(spark, data_dir), read_input(spark, data_dir, "assignments"))
 
 
-def run_employee_department_projects(spark, data_dir):
+def run_employee_department_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_department_projects(_staff(spark, data_dir), _projects(spark, data_dir))
 
 
-def run_empty_departments(spark, data_dir):
+def run_empty_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty_departments(_departments(spark, data_dir), _staff(spark, data_dir))
 
 
-def run_multi_project_department_staff(spark, data_dir):
+def run_multi_project_department_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_project_department_staff(_staff(spark, data_dir), _projects(spark, data_dir))
 
 
-def run_department_project_counts(spark, data_dir):
+def run_department_project_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_project_counts(_departments(spark, data_dir), _projects(spark, data_dir))
 
 
-def run_department_peers(spark, data_dir):
+def run_department_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = _staff(spark, data_dir)
     return department_peers(staff, lookup_name(staff))
 
 
-def run_same_day_hires(spark, data_dir):
+def run_same_day_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = _staff(spark, data_dir)
     return same_day_hires(staff, lookup_name(staff))
 
 
-def run_top_earners(spark, data_dir):
+def run_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_earners(_staff(spark, data_dir))
 
 
-def run_above_average_earners(spark, data_dir):
+def run_above_average_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     return above_average_earners(_staff(spark, data_dir))
 
 
-def run_second_highest_salary(spark, data_dir):
+def run_second_highest_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_highest_salary(_staff(spark, data_dir))
 
 
-def run_nth_salary(spark, data_dir):
+def run_nth_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return nth_salary(_staff(spark, data_dir))
 
 
-def run_above_department_average(spark, data_dir):
+def run_above_department_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return above_department_average(_staff(spark, data_dir))
 
 
-def run_department_top_earners(spark, data_dir):
+def run_department_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_top_earners(_staff(spark, data_dir))
 
 
-def run_older_than_department_average(spark, data_dir):
+def run_older_than_department_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return older_than_department_average(_staff(spark, data_dir))
 
 
-def run_older_than_whole_department(spark, data_dir):
+def run_older_than_whole_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return older_than_whole_department(_staff(spark, data_dir), _departments(spark, data_dir))
 
 
-def run_hire_year_payroll(spark, data_dir):
+def run_hire_year_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return hire_year_payroll(_staff(spark, data_dir))
 
 
-def run_recent_hires(spark, data_dir):
+def run_recent_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent_hires(_staff(spark, data_dir))
 
 
-def run_hired_with_oldest(spark, data_dir):
+def run_hired_with_oldest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hired_with_oldest(_staff(spark, data_dir))
 
 
