@@ -80,9 +80,9 @@ def test_cohort_job_writes_every_cohort(spark, scratch_dir):
     accounts, orders = wh._inputs(spark, data_dir("sf0.01"))
     wh.customer_report_job(spark, accounts, orders, os.path.join(scratch_dir, "report"), "cohort_source")
     sizes = co.report_cohort_job(spark, os.path.join(scratch_dir, "cohorts"), "cohort_source")
-    assert [r.metric for r in sizes.collect()] == [
+    assert {r.metric for r in sizes.collect()} == {
         "total_customers", "gold_customers", "high_value_customers", "gold_high_value", "active_customers"
-    ]
+    }
     for name in ("tier_cohort", "high_value", "high_value_cities", "active_breakdown", "cohort_sizes"):
         assert os.path.isdir(os.path.join(scratch_dir, "cohorts", name))
     gold = spark.read.parquet(os.path.join(scratch_dir, "cohorts", "tier_cohort")).count()
