@@ -65,3 +65,16 @@ def test_etl_laws(spark, scratch_dir):
     assert again.count() == first_rows
     impact = spark.read.parquet(f"{scratch_dir}/cleaning_impact").collect()
     assert all(r.before_cleaning == r.after_cleaning + r.rows_removed for r in impact)
+
+
+def test_etl_profile_outputs_equal_the_direct_queries(spark, scratch_dir):
+    shoppers, purchases = rt._raw(spark, data_dir("odd"))
+    rt.retail_order_etl(spark, shoppers, purchases, scratch_dir)
+    written_nulls = spark.read.parquet(f"{scratch_dir}/null_profile")
+    written_impact = spark.read.parquet(f"{scratch_dir}/cleaning_impact")
+    direct_nulls = rt.run_null_profile(spark, data_dir("odd"))
+    direct_impact = rt.run_cleaning_impact(spark, data_dir("odd"))
+    assert written_nulls.columns == direct_nulls.columns
+    assert sorted(map(tuple, written_nulls.collect())) == sorted(map(tuple, direct_nulls.collect()))
+    assert written_impact.columns == direct_impact.columns
+    assert sorted(map(tuple, written_impact.collect())) == sorted(map(tuple, direct_impact.collect()))

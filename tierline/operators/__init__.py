@@ -9,10 +9,13 @@ from tierline.operators.ranking import (
 )
 from tierline.operators.relational import (
     cleaning_impact,
+    cleaning_impact_from,
     complete_rows,
     drop_nulls,
+    input_profile,
     labelled_rows,
     null_profile,
+    null_profile_from,
     row_counts,
     top_k,
     top_row_per_group,
@@ -24,11 +27,14 @@ __all__ = [
     "approx_quantiles",
     "attach_by_value",
     "cleaning_impact",
+    "cleaning_impact_from",
     "complete_rows",
     "drop_nulls",
     "exact_quantiles",
+    "input_profile",
     "labelled_rows",
     "null_profile",
+    "null_profile_from",
     "percent_rank",
     "row_counts",
     "top_k",

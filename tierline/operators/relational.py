@@ -97,6 +97,52 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return counts.unpivot(["table_name"], df.columns, "column_name", "null_count")
 
 
+def input_profile(inputs: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Row count, complete rows and null count per column, one aggregate per input.
+
+    ``inputs`` maps a table name to ``(dataset label, DataFrame)``. Returns
+    ``table_name, dataset, metric, value`` with metrics ``rows``,
+    ``complete`` and ``null:<column>``: everything :func:`null_profile` and
+    :func:`cleaning_impact` report, from a single scan of each input.
+    """
+    parts = []
+    for table_name, (label, df) in inputs.items():
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(complete_rows(df)).alias("complete"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in df.columns],
+        )
+        parts.append(
+            counts.select(F.lit(table_name).alias("table_name"), F.lit(label).alias("dataset"), "*")
+            .unpivot(["table_name", "dataset"], counts.columns, "metric", "value")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def null_profile_from(profile: DataFrame) -> DataFrame:
+    """The null profile part of :func:`input_profile`."""
+    return profile.filter(F.col("metric").startswith("null:")).select(
+        "table_name",
+        F.substring(F.col("metric"), 6, 1 << 20).alias("column_name"),
+        F.col("value").cast("bigint").alias("null_count"),
+    )
+
+
+def cleaning_impact_from(profile: DataFrame) -> DataFrame:
+    """The cleaning impact part of :func:`input_profile`."""
+    return (
+        profile.groupBy("dataset")
+        .agg(
+            F.max(F.when(F.col("metric") == "rows", F.col("value"))).cast("bigint").alias("before_cleaning"),
+            F.max(F.when(F.col("metric") == "complete", F.col("value"))).cast("bigint").alias("after_cleaning"),
+        )
+        .withColumn("rows_removed", F.col("before_cleaning") - F.col("after_cleaning"))
+    )
+
+
 def cleaning_impact(labelled: Mapping[str, DataFrame]) -> DataFrame:
     """Rows before and after dropping incomplete rows, per labelled input.
 

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from tierline import functions as tf
 from tierline.operators import (
     cleaning_impact,
+    cleaning_impact_from,
     drop_nulls,
+    input_profile,
     null_profile,
+    null_profile_from,
     row_counts,
     top_row_per_group,
 )
@@ -156,18 +159,21 @@ def retail_order_etl(
 ) -> DataFrame:
     """Profile, clean and publish the retail outputs; return the saved report.
 
-    Writes under ``out_dir``: ``null_profile``, ``cleaning_impact``, the kept
+    Writes under ``out_dir``: ``input_profile`` (one scan per raw input),
+    ``null_profile`` and ``cleaning_impact`` derived from it, the kept
     inputs, ``daily_sales``, ``revenue_by_city_state``, ``revenue_by_state``,
     ``repeat_customers``, ``top_customer_per_city`` and the report table.
     Every output is replaced, so a rerun leaves the same files.
     """
+    # One scan of each raw input gives both the null profile and the
+    # cleaning impact; both are derived from the small written profile.
     write_parquet(
-        null_profile(shoppers, "shoppers").unionByName(null_profile(purchases, "purchases")),
-        f"{out_dir}/null_profile",
-    )
-    write_parquet(
-        cleaning_impact({"customers": shoppers, "orders": purchases}), f"{out_dir}/cleaning_impact"
+        input_profile({"shoppers": ("customers", shoppers), "purchases": ("orders", purchases)}),
+        f"{out_dir}/input_profile",
     )
+    profile = spark.read.parquet(f"{out_dir}/input_profile")
+    write_parquet(null_profile_from(profile), f"{out_dir}/null_profile")
+    write_parquet(cleaning_impact_from(profile), f"{out_dir}/cleaning_impact")
     write_parquet(kept(shoppers), f"{out_dir}/kept_shoppers")
     write_parquet(kept(purchases), f"{out_dir}/kept_purchases")
     k_shoppers = spark.read.parquet(f"{out_dir}/kept_shoppers")
