@@ -1,5 +1,6 @@
 """Relational operators: top-k, top row per group, profiles and ranks."""
 
+from tierline.operators.cleaning import cast_columns, cast_rejects, standardize_text
 from tierline.operators.ranking import (
     approx_quantiles,
     attach_by_value,
@@ -26,6 +27,8 @@ from tierline.operators.relational import (
 __all__ = [
     "approx_quantiles",
     "attach_by_value",
+    "cast_columns",
+    "cast_rejects",
     "cleaning_impact",
     "cleaning_impact_from",
     "complete_rows",
@@ -37,6 +40,7 @@ __all__ = [
     "null_profile_from",
     "percent_rank",
     "row_counts",
+    "standardize_text",
     "top_k",
     "top_row_per_group",
     "unpivot_one_row",
