@@ -106,3 +106,12 @@ def test_describe_lists_columns_in_order(spark, customers):
     rows = [tuple(r) for r in src.describe(customers).collect()]
     assert rows[0] == ("customer_id", "bigint") and rows[-1] == ("zip_code", "string")
     assert len(rows) == 9
+
+
+def test_partitioned_table_overwrite_replaces_every_partition(spark, customers, scratch_dir):
+    path = os.path.join(scratch_dir, "by_state")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    src.save_table(customers, "made_up_by_state", path, partition_by=["state"])
+    again = src.save_table(customers.filter(F.col("state") == "QY"), "made_up_by_state", path, partition_by=["state"])
+    assert _sorted(again.select("customer_id")) == [(2,)]
+    assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=QY"]

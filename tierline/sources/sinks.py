@@ -24,7 +24,14 @@ def save_table(
     The table is external: its files live at the given path, which must be
     reachable by every executor. Returns a fresh scan of the saved table.
     """
-    writer = df.write.mode("overwrite").format(fmt).option("path", path)
+    # A full replace: with dynamic partition overwrite, partitions missing from
+    # ``df`` would otherwise survive under the path.
+    writer = (
+        df.write.mode("overwrite")
+        .format(fmt)
+        .option("path", path)
+        .option("partitionOverwriteMode", "static")
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
@@ -39,7 +46,8 @@ def save_query(spark: SparkSession, sql: str, name: str, path: str) -> DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Replace whatever is at ``path`` with ``df`` as Parquet."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
