@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tierline import functions as tf
 from tierline.operators import approx_quantiles, exact_quantiles, percent_rank, value_prefix_counts
 from tierline.operators.ranking import cuts_from_prefix_counts, percent_rank_from_prefix_counts
-from tierline.session import new_run_folder
+from tierline.session import materialize, new_run_folder
 from tierline.sources import read_input, write_parquet
 
 # Spend thresholds of the fixed rules: Silver from LOW, Gold above HIGH.
@@ -224,7 +224,7 @@ def run_segment_by_sql_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_segment_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-method comparison itself, computed without publishing anything."""
-    return method_comparison(_profile(spark, data_dir))
+    return method_comparison(materialize(_profile(spark, data_dir)))
 
 
 def run_segment_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +232,11 @@ def run_segment_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_segment_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_quantile(_profile(spark, data_dir))
+    return by_quantile(materialize(_profile(spark, data_dir)))
 
 
 def run_segment_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_rank(_profile(spark, data_dir))
+    return by_rank(materialize(_profile(spark, data_dir)))
 
 
 def run_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique name, for temp views and tables of one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a scan of it.
+
+    For an expensive input that several branches of one plan read: each
+    branch would otherwise recompute it (branches that prune different
+    columns share no shuffle). It also cuts lineage, so a lost executor
+    recomputes from the written files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
