@@ -52,9 +52,9 @@ def spend_by_customer(purchases: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_report(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Kept purchases per kept customer: contact columns, spend and order count."""
-    return spend_by_customer(purchases).join(shoppers, "customer_id", "inner").select(
+def report_from_totals(shoppers: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per-customer totals joined to kept customers: the customer order report."""
+    return totals.join(shoppers, "customer_id", "inner").select(
         "customer_id",
         "first_name",
         "last_name",
@@ -66,6 +66,11 @@ def customer_order_report(shoppers: DataFrame, purchases: DataFrame) -> DataFram
     )
 
 
+def customer_order_report(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Kept purchases per kept customer: contact columns, spend and order count."""
+    return report_from_totals(shoppers, spend_by_customer(purchases))
+
+
 def daily_sales(purchases: DataFrame) -> DataFrame:
     """Total amount per order date, ascending."""
     return (
@@ -75,26 +80,34 @@ def daily_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_city_state(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
-    per_customer = spend_by_customer(purchases).join(shoppers, "customer_id", "inner")
-    return per_customer.groupBy("city", "state").agg(
+def city_state_revenue_from_totals(shoppers: DataFrame, totals: DataFrame) -> DataFrame:
+    return totals.join(shoppers, "customer_id", "inner").groupBy("city", "state").agg(
         tf.money_total(F.sum("total_spend")).alias("total_revenue")
     )
 
 
+def revenue_by_city_state(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    return city_state_revenue_from_totals(shoppers, spend_by_customer(purchases))
+
+
 def revenue_by_state(city_state: DataFrame) -> DataFrame:
     return city_state.groupBy("state").agg(
         tf.money_total(F.sum("total_revenue")).alias("state_total_revenue")
     )
 
 
-def repeat_customer_details(shoppers: DataFrame, purchases: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
-    counts = spend_by_customer(purchases).filter(F.col("order_count") > more_than)
-    return counts.join(shoppers, "customer_id", "inner").select(
-        "customer_id", "first_name", "last_name", "email", "city", "order_count"
+def repeat_details_from_totals(shoppers: DataFrame, totals: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
+    return (
+        totals.filter(F.col("order_count") > more_than)
+        .join(shoppers, "customer_id", "inner")
+        .select("customer_id", "first_name", "last_name", "email", "city", "order_count")
     )
 
 
+def repeat_customer_details(shoppers: DataFrame, purchases: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
+    return repeat_details_from_totals(shoppers, spend_by_customer(purchases), more_than)
+
+
 def repeat_customer_count(purchases: DataFrame, more_than: int = MORE_THAN) -> DataFrame:
     return (
         spend_by_customer(purchases)
@@ -160,7 +173,8 @@ def retail_order_etl(
     """Profile, clean and publish the retail outputs; return the saved report.
 
     Writes under ``out_dir``: ``input_profile`` (one scan per raw input),
-    ``null_profile`` and ``cleaning_impact`` derived from it, the kept
+    ``null_profile`` and ``cleaning_impact`` derived from it,
+    ``customer_totals`` (purchases aggregated per customer once), the kept
     inputs, ``daily_sales``, ``revenue_by_city_state``, ``revenue_by_state``,
     ``repeat_customers``, ``top_customer_per_city`` and the report table.
     Every output is replaced, so a rerun leaves the same files.
@@ -178,18 +192,20 @@ def retail_order_etl(
     write_parquet(kept(purchases), f"{out_dir}/kept_purchases")
     k_shoppers = spark.read.parquet(f"{out_dir}/kept_shoppers")
     k_purchases = spark.read.parquet(f"{out_dir}/kept_purchases")
+    # The purchases are aggregated per customer once; the city, repeat-buyer
+    # and report outputs all start from these totals.
+    write_parquet(spend_by_customer(k_purchases), f"{out_dir}/customer_totals")
+    totals = spark.read.parquet(f"{out_dir}/customer_totals")
     write_parquet(daily_sales(k_purchases), f"{out_dir}/daily_sales")
-    write_parquet(revenue_by_city_state(k_shoppers, k_purchases), f"{out_dir}/revenue_by_city_state")
+    write_parquet(city_state_revenue_from_totals(k_shoppers, totals), f"{out_dir}/revenue_by_city_state")
     write_parquet(
         revenue_by_state(spark.read.parquet(f"{out_dir}/revenue_by_city_state")),
         f"{out_dir}/revenue_by_state",
     )
     write_parquet(
-        repeat_customer_details(k_shoppers, k_purchases, more_than), f"{out_dir}/repeat_customers"
-    )
-    saved = save_table(
-        customer_order_report(k_shoppers, k_purchases), table_name, f"{out_dir}/{table_name}"
+        repeat_details_from_totals(k_shoppers, totals, more_than), f"{out_dir}/repeat_customers"
     )
+    saved = save_table(report_from_totals(k_shoppers, totals), table_name, f"{out_dir}/{table_name}")
     write_parquet(top_customer_per_city(saved), f"{out_dir}/top_customer_per_city")
     return saved
 
