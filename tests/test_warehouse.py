@@ -146,3 +146,14 @@ def test_summaries_of_empty_input(spark):
         "state string, total_spend decimal(38,2), order_count long"
     )
     assert [tuple(r) for r in retail.order_report_totals(empty_retail).collect()] == [(None, None, 0)]
+
+
+def test_customer_keys_agree_with_the_separate_steps(spark):
+    customers = wh.run_clean_customers(spark, data_dir("odd"))
+    keys = wh.customer_keys(customers)
+    amb = keys.filter("variant_count > 1").select("customer_id", "variant_count")
+    single = keys.filter("unambiguous").select("customer_id", "customer_name", "city")
+    assert sorted(map(tuple, amb.collect())) == sorted(map(tuple, wh.ambiguous_customer_keys(customers).collect()))
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(
+        map(tuple, wh.unique_customers(customers).collect()), key=str
+    )

@@ -100,6 +100,27 @@ def unique_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """Per key of the clean (distinct) customers: variant count and its one record.
+
+    ``variant_count`` is the number of distinct records; ``customer_name``
+    and ``city`` are filled only when there is exactly one. One aggregate
+    serves both the ambiguous-key list and the report's customers.
+    """
+    record = F.struct("customer_name", "city", "account_balance")
+    keys = customers.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("variant_count"), F.min(record).alias("_lo"), F.max(record).alias("_hi")
+    )
+    single = F.col("_lo").eqNullSafe(F.col("_hi"))
+    return keys.select(
+        "customer_id",
+        "variant_count",
+        F.when(single, F.col("_lo.customer_name")).alias("customer_name"),
+        F.when(single, F.col("_lo.city")).alias("city"),
+        single.alias("unambiguous"),
+    )
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """Per customer: spend, order count, first and last order date."""
     return orders.groupBy("customer_id").agg(
@@ -154,7 +175,11 @@ def tier_distribution(tiers: DataFrame) -> DataFrame:
 
 def customer_report(customers: DataFrame, orders: DataFrame, low=LOW, high=HIGH) -> DataFrame:
     """One row per buyer: name, city, spend, orders, tier, first and last order date."""
-    return buyers(customers, orders).select(
+    return report_from_buyers(buyers(customers, orders), low, high)
+
+
+def report_from_buyers(buyer_rows: DataFrame, low=LOW, high=HIGH) -> DataFrame:
+    return buyer_rows.select(
         "customer_name",
         "city",
         "total_spend",
@@ -290,7 +315,8 @@ def customer_report_job(
     """Profile, clean, total, tier, save and verify; return the saved report.
 
     Writes under ``out_dir``: ``quality_report``, ``clean_customers``,
-    ``clean_orders``, ``ambiguous_customer_keys``, the report table's files
+    ``clean_orders``, ``customer_keys`` (one aggregate per key),
+    ``ambiguous_customer_keys``, the report table's files
     (``customer_report``) and ``report_verification``. Every step replaces
     its output, so a rerun after a failure leaves the same tables.
     """
@@ -299,10 +325,17 @@ def customer_report_job(
     write_parquet(clean_orders(account_orders), f"{out_dir}/clean_orders")
     customers = spark.read.parquet(f"{out_dir}/clean_customers")
     orders = spark.read.parquet(f"{out_dir}/clean_orders")
-    write_parquet(ambiguous_customer_keys(customers), f"{out_dir}/ambiguous_customer_keys")
-    saved = save_table(
-        customer_report(customers, orders, low, high), table_name, f"{out_dir}/{table_name}"
+    # One aggregate per customer key gives both the ambiguous keys and the
+    # unambiguous customers the report joins.
+    write_parquet(customer_keys(customers), f"{out_dir}/customer_keys")
+    keys = spark.read.parquet(f"{out_dir}/customer_keys")
+    write_parquet(
+        keys.filter(F.col("variant_count") > 1).select("customer_id", "variant_count"),
+        f"{out_dir}/ambiguous_customer_keys",
     )
+    single = keys.filter("unambiguous").select("customer_id", "customer_name", "city")
+    report = report_from_buyers(order_totals(orders).join(single, "customer_id", "inner"), low, high)
+    saved = save_table(report, table_name, f"{out_dir}/{table_name}")
     write_parquet(verify_report(spark, table_name), f"{out_dir}/report_verification")
     return saved
 
