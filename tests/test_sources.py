@@ -115,3 +115,12 @@ def test_partitioned_table_overwrite_replaces_every_partition(spark, customers,
     again = src.save_table(customers.filter(F.col("state") == "QY"), "made_up_by_state", path, partition_by=["state"])
     assert _sorted(again.select("customer_id")) == [(2,)]
     assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=QY"]
+
+
+def test_labelled_rows_pad_missing_columns(spark, customers):
+    from tierline.operators import labelled_rows
+
+    ids = customers.select("customer_id")
+    both = labelled_rows({"all": customers.select("customer_id", "city"), "ids": ids}, "source")
+    rows = sorted((r.source, r.customer_id, r.city) for r in both.collect())
+    assert rows == [("all", 1, "Wenor"), ("all", 2, None), ("ids", 1, None), ("ids", 2, None)]

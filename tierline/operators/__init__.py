@@ -20,7 +20,6 @@ from tierline.operators.relational import (
     row_counts,
     top_k,
     top_row_per_group,
-    unpivot_one_row,
     with_group_value,
 )
 
@@ -43,7 +42,6 @@ __all__ = [
     "standardize_text",
     "top_k",
     "top_row_per_group",
-    "unpivot_one_row",
     "value_prefix_counts",
     "with_group_value",
 ]

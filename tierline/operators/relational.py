@@ -69,12 +69,6 @@ def labelled_rows(
     return out
 
 
-def unpivot_one_row(df: DataFrame, id_cols: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Turn the non-id columns of a (one-row) aggregate into name/value rows."""
-    values = [c for c in df.columns if c not in id_cols]
-    return df.unpivot(list(id_cols), values, name_col, value_col)
-
-
 def row_counts(labelled: Mapping[str, DataFrame]) -> DataFrame:
     """``dataset, row_count`` for each labelled input, repeats included."""
     parts = [

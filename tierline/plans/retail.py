@@ -25,6 +25,7 @@ from tierline.operators import (
     null_profile,
     null_profile_from,
     row_counts,
+    standardize_text,
     top_row_per_group,
 )
 from tierline.session import new_run_folder
@@ -151,15 +152,11 @@ def standardize_shoppers(shoppers: DataFrame) -> DataFrame:
     state. Identical repeated rows appear once.
     """
     text = [f.name for f in shoppers.schema.fields if f.dataType.simpleString() == "string"]
-    trimmed = shoppers.withColumns({c: F.trim(F.col(c)) for c in text})
-    return trimmed.withColumns(
-        {
-            "email": F.lower("email"),
-            "city": tf.title_words("city"),
-            "state": F.upper("state"),
-            "zip_code": tf.pad_zip("zip_code"),
-        }
-    ).distinct()
+    out = standardize_text(shoppers, [c for c in text if c not in ("email", "city", "state")])
+    out = standardize_text(out, ["email"], "lower")
+    out = standardize_text(out, ["city"], "title")
+    out = standardize_text(out, ["state"], "upper")
+    return out.withColumn("zip_code", tf.pad_zip("zip_code")).distinct()
 
 
 def retail_order_etl(

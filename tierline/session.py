@@ -92,11 +92,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def unique_name(prefix: str) -> str:
-    """A catalog-safe unique name, for temp views and tables of one run."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and return a scan of it.
 
