@@ -52,19 +52,22 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Root folder for checkpoints and outputs, shared by all executors.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
     local-mode session gets a new private folder (and the setting is filled
     in for the rest of the session); a cluster session raises instead of
-    silently writing to one machine's disk.
+    silently writing to one machine's disk. A session without a local
+    SparkContext (Spark Connect) must name the folder in its configuration.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get(CHECKPOINT_KEY, None)
+        if not configured:
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs need a shared folder") from None
+        return configured.rstrip("/")
     configured = sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         if sc.getCheckpointDir() is None:
@@ -73,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs need a folder every executor can reach"
         )
