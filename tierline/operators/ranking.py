@@ -73,9 +73,13 @@ def attach_by_value(
     A value can hold a large share of the rows (a spend of 0 shared by a
     third of all customers). Values holding more than ``1/P`` of the rows --
     at most ``P`` of them, so the table is bounded by the partition count --
-    are joined from a broadcast table; the other values go through a shuffle
-    join in which no value is hot; null values skip the join. No join task
-    receives a hot value.
+    are joined from a broadcast table. The other values go through one
+    shuffle join in which no value is hot. Rows that already have their
+    columns (hot values) or can match nothing (null values) take part in
+    that join with a null key and a salt derived from the row itself, so
+    they spread over all partitions instead of meeting in one; the salt is
+    a hash, not a random number, so a retried task routes rows the same way.
+    The rows are read once.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -83,18 +87,26 @@ def attach_by_value(
     hot = (
         per_value.crossJoin(F.broadcast(total))
         .filter(F.col("cnt") * F.lit(n_parts) > F.col("_total"))
-        .select(value, *columns, F.lit(True).alias("_hot"))
+        .select(value, *[F.col(c).alias(f"_hot_{c}") for c in columns], F.lit(True).alias("_hot"))
+    )
+    cold = per_value.select(
+        F.col(value).alias("_key"), F.lit(0).alias("_salt"), *[F.col(c).alias(f"_cold_{c}") for c in columns]
     )
     tagged = df.join(F.broadcast(hot), value, "left")
-    # Hot values got their columns from the broadcast join; null values match
-    # nothing anywhere and keep nulls. Only the cold values need the shuffle.
-    done = tagged.filter(F.col("_hot").isNotNull() | F.col(value).isNull()).drop("_hot")
-    cold_rows = (
-        tagged.filter(F.col("_hot").isNull() & F.col(value).isNotNull())
-        .drop("_hot", *columns)
-        .join(per_value.select(value, *columns), value, "left")
+    is_cold = F.col("_hot").isNull() & F.col(value).isNotNull()
+    keyed = tagged.withColumns(
+        {
+            "_key": F.when(is_cold, F.col(value)),
+            "_salt": F.when(is_cold, F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n_parts))
+            ),
+        }
+    )
+    joined = keyed.join(cold, ["_key", "_salt"], "left")
+    return joined.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in columns],
     )
-    return done.unionByName(cold_rows)
 
 
 def percent_rank_from_prefix_counts(
