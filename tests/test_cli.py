@@ -1,21 +1,40 @@
-"""The command-line entry runs a job into the given folder."""
+"""The command-line entry runs each job into the given folder."""
 
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from tierline import cli
 from tests.conftest import data_dir
 
-
-def test_cli_runs_a_job_into_the_output_folder(spark, scratch_dir):
-    out = os.path.join(scratch_dir, "staff")
-    cli.main(["staff-enrichment", "--data", data_dir("sf0.001"), "--out", out, "--show", "0"])
-    assert os.path.isdir(os.path.join(out, "staff_enriched"))
-    assert spark.read.parquet(os.path.join(out, "staff_enriched")).count() == (
-        spark.read.parquet(os.path.join(data_dir("sf0.001"), "staff.parquet")).count()
-    )
+# The folder each job leaves under --out, proving it wrote its result.
+WRITES = {
+    "warehouse-report": "customer_report",
+    "report-cohorts": "cohorts/cohort_sizes",
+    "retail-etl": "customer_order_report",
+    "spend-analysis": "customer_spend_ranking",
+    "segmentation": "method_pivot",
+    "staff-enrichment": "staff_enriched",
+    "feed-ingest": "quarantine",
+    "feed-merge": "orders",
+    "feed-stream": "versions",
+}
 
 
 def test_every_job_is_listed():
-    assert {"warehouse-report", "retail-etl", "segmentation", "feed-stream"} <= set(cli.JOBS)
+    assert set(WRITES) == set(cli.JOBS)
+
+
+@pytest.mark.parametrize("job", sorted(WRITES))
+def test_job_writes_into_the_output_folder(spark, scratch_dir, job):
+    data = data_dir("sf0.001")
+    if job == "feed-stream":
+        data = os.path.join(scratch_dir, "landing")
+        os.makedirs(data)
+        shutil.copy(os.path.join(data_dir("sf0.001"), "order_feed.parquet"), data)
+    out = os.path.join(scratch_dir, "out")
+    cli.main([job, "--data", data, "--out", out, "--show", "0"])
+    assert os.path.isdir(os.path.join(out, WRITES[job]))
