@@ -179,6 +179,7 @@ def customer_report(customers: DataFrame, orders: DataFrame, low=LOW, high=HIGH)
 
 
 def report_from_buyers(buyer_rows: DataFrame, low=LOW, high=HIGH) -> DataFrame:
+    """Report columns, with the tier, from buyers joined to their order totals."""
     return buyer_rows.select(
         "customer_name",
         "city",
