@@ -38,3 +38,9 @@ def test_job_writes_into_the_output_folder(spark, scratch_dir, job):
     out = os.path.join(scratch_dir, "out")
     cli.main([job, "--data", data, "--out", out, "--show", "0"])
     assert os.path.isdir(os.path.join(out, WRITES[job]))
+
+
+def test_explain_prints_the_plan(spark, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "out")
+    cli.main(["staff-enrichment", "--data", data_dir("sf0.001"), "--out", out, "--show", "0", "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out

@@ -88,9 +88,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables (or landing files)")
     parser.add_argument("--out", required=True, help="output folder reachable by every executor")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    parser.add_argument("--explain", action="store_true", help="print the result's physical plan")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"tierline-{args.job}")
     result = JOBS[args.job](spark, args.data, args.out)
+    if args.explain:
+        result.explain("formatted")
     if args.show:
         result.show(args.show, truncate=False)
 
