@@ -83,11 +83,9 @@ def attach_by_value(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = per_value.agg(F.sum("cnt").alias("_total"))
-    hot = (
-        per_value.crossJoin(F.broadcast(total))
-        .filter(F.col("cnt") * F.lit(n_parts) > F.col("_total"))
-        .select(value, *[F.col(c).alias(f"_hot_{c}") for c in columns], F.lit(True).alias("_hot"))
+    total = per_value.select(F.sum("cnt")).scalar()
+    hot = per_value.filter(F.col("cnt") * F.lit(n_parts) > total).select(
+        value, *[F.col(c).alias(f"_hot_{c}") for c in columns], F.lit(True).alias("_hot")
     )
     cold = per_value.select(
         F.col(value).alias("_key"), F.lit(0).alias("_salt"), *[F.col(c).alias(f"_cold_{c}") for c in columns]
@@ -113,15 +111,13 @@ def percent_rank_from_prefix_counts(
     df: DataFrame, value: str, prefix: DataFrame, out: str = "rank_pct"
 ) -> DataFrame:
     """Add the percent rank of ``value`` using prefix counts built from ``df``."""
-    sizes = df.agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(value).isNull()).alias("_nulls")
-    )
-    ranked = attach_by_value(df, value, prefix, ["smaller"]).crossJoin(F.broadcast(sizes))
-    smaller = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("smaller") + F.col("_nulls"))
-    pct = F.when(F.col("_n") > 1, smaller.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(
-        F.lit(0.0)
-    )
-    return ranked.withColumn(out, pct).drop("smaller", "_n", "_nulls")
+    # Row and null counts as scalar subqueries, each evaluated once per query.
+    n = df.select(F.count(F.lit(1))).scalar()
+    nulls = df.select(F.count_if(F.col(value).isNull())).scalar()
+    ranked = attach_by_value(df, value, prefix, ["smaller"])
+    smaller = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("smaller") + nulls)
+    pct = F.when(n > 1, smaller.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
+    return ranked.withColumn(out, pct).drop("smaller")
 
 
 def percent_rank(
@@ -138,21 +134,20 @@ def percent_rank(
 def cuts_from_prefix_counts(prefix: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
     """One row ``q0, q1, ...``: per ``p`` the smallest value with at least
     ``p * n`` values at or below it, from prefix counts. Null when empty."""
-    n = prefix.agg(F.sum("cnt").alias("_n"))
+    n = prefix.select(F.sum("cnt")).scalar()
     # Counts fit in 20 digits; a narrow decimal keeps p * n exact (a 38-digit
     # operand would make Spark drop the fractional digits of the product).
     at_or_below = F.col("smaller") + F.col("cnt")
     cuts = [
         F.min(
             F.when(
-                at_or_below.cast("decimal(20,0)")
-                >= F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(p))),
+                at_or_below.cast("decimal(20,0)") >= n.cast("decimal(20,0)") * F.lit(Decimal(str(p))),
                 F.col(value),
             )
         ).alias(f"q{i}")
         for i, p in enumerate(probs)
     ]
-    return prefix.crossJoin(F.broadcast(n)).agg(*cuts)
+    return prefix.agg(*cuts)
 
 
 def exact_quantiles(

@@ -101,14 +101,14 @@ def quantile_cuts(profile: DataFrame, probs: Sequence[float] = PROBS, accuracy:
 def by_quantile(profile: DataFrame, probs: Sequence[float] = PROBS, accuracy: int | None = None) -> DataFrame:
     """Gold at or above the upper cut, Silver at or above the lower cut.
 
-    The one-row cut table is broadcast to every task, so every row is
-    labelled against the same cuts.
+    The cuts are one scalar subquery (an array of both), evaluated once per
+    query, so every row is labelled against the same cuts.
     """
-    cuts = quantile_cuts(profile, probs, accuracy)
-    return profile.crossJoin(F.broadcast(cuts)).select(
+    cuts = quantile_cuts(profile, probs, accuracy).select(F.array("q0", "q1")).scalar()
+    return profile.select(
         "customer_id",
         "total_spend",
-        tf.tier_by_cuts("total_spend", F.col("q0"), F.col("q1")).alias("segment"),
+        tf.tier_by_cuts("total_spend", cuts[0], cuts[1]).alias("segment"),
     )
 
 
@@ -153,14 +153,14 @@ def method_comparison(
     which are unpivoted and aggregated in one group-by.
     """
     prefix = value_prefix_counts(profile, "total_spend")
-    cuts = cuts_from_prefix_counts(prefix, "total_spend", probs)
+    cuts = cuts_from_prefix_counts(prefix, "total_spend", probs).select(F.array("q0", "q1")).scalar()
     ranked = percent_rank_from_prefix_counts(profile, "total_spend", prefix, "rank_pct")
-    labelled = ranked.crossJoin(F.broadcast(cuts)).select(
+    labelled = ranked.select(
         "total_spend",
         tf.tier("total_spend", low, high).alias("m1"),
         F.expr(tf.tier_sql("total_spend", low, high)).alias("m2"),
         tf.bucket_label(tf.bucket_index("total_spend", splits), labels).alias("m3"),
-        tf.tier_by_cuts("total_spend", F.col("q0"), F.col("q1")).alias("m4"),
+        tf.tier_by_cuts("total_spend", cuts[0], cuts[1]).alias("m4"),
         tf.tier_by_cuts("rank_pct", F.lit(rank_cuts[0]), F.lit(rank_cuts[1])).alias("m5"),
     )
     stacked = labelled.unpivot(
