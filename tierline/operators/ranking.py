@@ -60,9 +60,13 @@ def value_prefix_counts(df: DataFrame, value: str, partitions: int | None = None
         )
         .select("_part", "_offset")
     )
-    return local.join(F.broadcast(offsets), "_part").select(
+    prefix = local.join(F.broadcast(offsets), "_part").select(
         value, "cnt", (F.col("_offset") + F.col("_before")).cast("bigint").alias("smaller")
     )
+    # One row per distinct value; written once because every later use (row
+    # totals, quantile cuts, the hot-value table, the join back) reads it and
+    # scalar subqueries are planned apart from the main query.
+    return prefix.checkpoint(eager=True)
 
 
 def attach_by_value(
