@@ -1,0 +1,20 @@
+"""Intermediate tables of the corpus operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tierline.session import new_run_folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared run folder and return a scan of it.
+
+    Later steps read the files instead of recomputing ``df``, and a lost
+    executor costs only the tasks that it ran. The files stay until whoever
+    owns the shared folder expires its ``runs`` subfolder, because the
+    returned DataFrame is lazy.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
