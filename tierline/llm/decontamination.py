@@ -37,7 +37,7 @@ LEAST_SCORE = 0.6
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, part in slices(batch.column("text")):
-            found = words(part, lower=True)
+            found = words(part)
             rows = []
             for i, item in enumerate(batch.column("item_id").slice(at, len(part)).to_pylist()):
                 own = found.hashes[found.first[i] : found.first[i + 1]].view(np.int64)
@@ -92,7 +92,7 @@ def _document_counts(spark: SparkSession, bits: np.ndarray) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch.column("text")):
-                hashes, first = grams(words(part, lower=True), SEED_WORDS)
+                hashes, first = grams(words(part), SEED_WORDS)
                 hit = np.flatnonzero(_in_map(hashes, shared.value))
                 row = np.searchsorted(first, hit, "right")
                 pairs = np.unique(np.stack([hashes[hit], row.astype(np.uint64)]), axis=1)
@@ -116,7 +116,7 @@ def _passages(spark: SparkSession, bits: np.ndarray) -> Callable:
         )
         for batch in batches:
             for at, part in slices(batch.column("text")):
-                found = words(part, lower=True)
+                found = words(part)
                 hashes, first = grams(found, SEED_WORDS)
                 hit = np.flatnonzero(_in_map(hashes, shared.value))
                 row = np.searchsorted(first, hit, "right") - 1
@@ -200,13 +200,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     and item found in it: ``doc_id``, ``item_id``, ``score`` (share of the
     best possible alignment score, ``least_score`` to 1) and ``last_word``
     (index of the document's word where the copy ends). Words are compared
-    with A to Z lower-cased. Items of fewer than three words have no seed and
+    in lower case. Items of fewer than three words have no seed and
     are not searched for; rows without an id, null and empty texts match
     nothing. Of several copies or pieces the best one counts.
     """
     spark = documents.sparkSession
-    docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null")
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").filter("item_id is not null")
+    docs, items = (
+        table.select(F.col(key).cast("bigint").alias(key), F.lower("text").alias("text")).filter(F.col(key).isNotNull())
+        for table, key in ((documents, "doc_id"), (benchmark, "item_id"))
+    )
     pieces = written(items.mapInArrow(_pieces, "item_id bigint, piece int, piece_words array<bigint>"), "pieces")
     seeds = written(pieces.mapInArrow(_piece_seeds, "item_id bigint, piece int, seed bigint").distinct(), "seeds")
 

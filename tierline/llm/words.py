@@ -26,7 +26,7 @@ class Words(NamedTuple):
     """``hashes``, ``start`` and ``end`` (byte offsets in ``data``) by word.
 
     Row ``i`` has the words ``first[i]`` to ``first[i + 1]`` and the bytes
-    ``bounds[i]`` to ``bounds[i + 1]``.
+    ``bounds[i]`` to ``bounds[i + 1]``. ``sums`` serves ``part_hashes``.
     """
 
     hashes: np.ndarray
@@ -35,6 +35,7 @@ class Words(NamedTuple):
     end: np.ndarray
     data: np.ndarray
     bounds: np.ndarray
+    sums: np.ndarray
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -55,6 +56,10 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table
 
 
+def _range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(sums))[start])
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into runs of rows of about ``limit`` bytes, with
     the index of each run's first row. A longer text is a run of its own."""
@@ -94,8 +99,19 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.multiply(_power_table(_BASE, len(data))[: len(data)], data + np.uint8(1), out=total[1:], casting="unsafe")
     np.cumsum(total, out=total)
-    hashes = mix((total[end] - total[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
-    return Words(hashes, np.searchsorted(start, bounds), start, end, data, bounds)
+    hashes = _range_hashes(total, start, end)
+    return Words(hashes, np.searchsorted(start, bounds), start, end, data, bounds, total)
+
+
+def part_hashes(found: Words, length: int, at_end: bool = False) -> np.ndarray:
+    """Hash of the first (or last) ``length`` bytes of each word, 0 if it has fewer.
+
+    Equal to the word's own hash if it has exactly that length.
+    """
+    fits = found.end - found.start >= length
+    start = np.where(fits, found.end - length if at_end else found.start, 0)
+    end = np.where(fits, start + length, 0)
+    return np.where(fits, _range_hashes(found.sums, start, end), np.uint64(0))
 
 
 def grams(found: Words, size: int, whole_if_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
