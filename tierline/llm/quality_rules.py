@@ -137,7 +137,7 @@ def _distance(own: str, usual: str) -> Column:
 
     def shares(name: str) -> Column:
         total = F.aggregate(name, F.lit(0).cast("bigint"), lambda a, x: a + x)
-        return F.transform(name, lambda x: x / total)
+        return F.transform(name, lambda x: F.try_divide(x, total))
 
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
