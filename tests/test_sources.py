@@ -114,7 +114,28 @@ def test_partitioned_table_overwrite_replaces_every_partition(spark, customers,
     src.save_table(customers, "made_up_by_state", path, partition_by=["state"])
     again = src.save_table(customers.filter(F.col("state") == "QY"), "made_up_by_state", path, partition_by=["state"])
     assert _sorted(again.select("customer_id")) == [(2,)]
-    assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=QY"]
+    assert [r[0] for r in spark.sql("SHOW PARTITIONS made_up_by_state").collect()] == ["state=QY"]
+
+
+def test_failed_or_own_replacement_keeps_the_table(spark, customers, scratch_dir):
+    path = os.path.join(scratch_dir, "it's safe")
+    src.save_table(customers, "made_up_safe", path)
+    broken = customers.withColumn("city", F.raise_error(F.lit("made up failure")).cast("string"))
+    with pytest.raises(Exception, match="made up failure"):
+        src.save_table(broken, "made_up_safe", path)
+    assert _sorted(spark.table("made_up_safe")) == _sorted(customers)
+    src.save_query(spark, "SELECT * FROM made_up_safe WHERE customer_id = 1", "made_up_safe", path)
+    assert _sorted(spark.table("made_up_safe").select("customer_id")) == [(1,)]
+
+
+def test_csv_text_with_line_breaks_comes_back(spark, scratch_dir):
+    # Made up for the test: text that CSV readers often break on.
+    rows = [(1, 'two\nlines, "quoted"'), (2, "back\\slash"), (3, ""), (4, None)]
+    path = os.path.join(scratch_dir, "text")
+    src.write_csv(spark.createDataFrame(rows, "id int, name string"), path)
+    assert _sorted(src.read_csv_as_text(spark, path, ["id", "name"])) == _sorted(
+        spark.createDataFrame([(str(i), x) for i, x in rows], "id string, name string")
+    )
 
 
 def test_labelled_rows_pad_missing_columns(spark, customers):

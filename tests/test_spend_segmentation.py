@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from decimal import Decimal
 
 import pytest
@@ -166,3 +168,18 @@ def test_rank_and_quantiles_of_empty_input(spark):
     assert [tuple(r) for r in exact_quantiles(empty, "total_spend", [0.33, 0.66]).collect()] == [(None, None)]
     assert sg.by_quantile(empty).count() == 0
     assert sg.by_rank(empty).count() == 0
+
+
+def test_only_needed_columns_are_read_and_shuffled(spark):
+    from tierline.plans import segmentation as sg
+    from tierline.plans import spend as sp
+
+    def read_columns(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
+
+    folder = data_dir("sf0.001")
+    orders = {"order_id", "customer_id", "total_amount"}
+    assert read_columns(sp.run_spend_per_customer(spark, folder)) == [orders]
+    got = read_columns(sg.run_segment_by_threshold(spark, folder))
+    assert sorted(got, key=len) == [{"customer_id"}, orders]

@@ -139,7 +139,7 @@ def pad_zip(zip_code: str | Column, width: int = 5) -> Column:
     """Left-pad an all-digit code with zeros to ``width``; other values unchanged."""
     z = col(zip_code)
     return F.when(
-        z.rlike("^[0-9]+$") & (F.length(z) < width), F.lpad(z, width, "0")
+        z.rlike(r"^[0-9]+\z") & (F.length(z) < width), F.lpad(z, width, "0")
     ).otherwise(z)
 
 
@@ -151,17 +151,17 @@ def iso_date_or_null(text: str | Column) -> Column:
     """
     t = col(text)
     return F.when(
-        t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd")
     )
 
 
 def digits_to_long(text: str | Column) -> Column:
     """A non-empty digit string as a bigint; null when not digits or too large."""
     t = col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def money_or_null(text: str | Column) -> Column:
     """Digits with an optional point and at most two decimals, as money."""
     t = col(text)
-    return F.when(t.rlike("^[0-9]+([.][0-9]{0,2})?$"), t.try_cast(MONEY))
+    return F.when(t.rlike(r"^[0-9]+([.][0-9]{0,2})?\z"), t.try_cast(MONEY))

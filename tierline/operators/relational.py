@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.ranking import attach_by_value
+from tierline.session import materialize
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -173,7 +174,8 @@ def with_group_value(
     :func:`attach_by_value`), so no join task
     receives a whole hot group.
     """
-    groups = (
+    # Written once: the join reads it for the total, the large and the other groups.
+    groups = materialize(
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(value.alias(name), F.count(F.lit(1)).alias("cnt"))

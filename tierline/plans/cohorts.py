@@ -120,34 +120,29 @@ def orders_by_month(orders: DataFrame, path: str) -> DataFrame:
 # ------------------------------------------------- entry points over tables
 
 
-def _saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh.run_customer_report_job(spark, data_dir)
-    return spark.table(wh.REPORT_TABLE)
-
-
 def run_cohort_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_by_tier(_saved_report(spark, data_dir))
+    return cohort_by_tier(wh.saved_report(spark, data_dir))
 
 
 def run_cohort_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_high_value(_saved_report(spark, data_dir))
+    return cohort_high_value(wh.saved_report(spark, data_dir))
 
 
 def run_cohort_city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_city_distribution(_saved_report(spark, data_dir))
+    return cohort_city_distribution(wh.saved_report(spark, data_dir))
 
 
 def run_cohort_active_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_active_breakdown(_saved_report(spark, data_dir))
+    return cohort_active_breakdown(wh.saved_report(spark, data_dir))
 
 
 def run_report_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh.run_customer_report_job(spark, data_dir)
+    wh.saved_report(spark, data_dir)
     return report_cohort_job(spark, new_run_folder(spark, "report-cohorts"))
 
 
 def run_report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = _saved_report(spark, data_dir)
+    report = wh.saved_report(spark, data_dir)
     return export_report_csv(report, new_run_folder(spark, "report-csv"))
 
 

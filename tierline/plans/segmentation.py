@@ -54,7 +54,8 @@ def spend_profile(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     unknown customer ids drop out in the left join from customers.
     """
     totals = (
-        purchases.distinct()
+        purchases.select("order_id", "customer_id", "total_amount")
+        .distinct()
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -210,37 +211,47 @@ def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_profile(read_input(spark, data_dir, "shoppers"), read_input(spark, data_dir, "purchases"))
 
 
+def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile with no column of the customers but their id.
+
+    Customer rows with the same id are copies, so nothing else is needed to
+    count each customer once.
+    """
+    shoppers = read_input(spark, data_dir, "shoppers").select("customer_id")
+    return spend_profile(shoppers, read_input(spark, data_dir, "purchases")).select("customer_id", "total_spend")
+
+
 def run_customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(spark, data_dir)
 
 
 def run_segment_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_threshold(_profile(spark, data_dir))
+    return by_threshold(_spend(spark, data_dir))
 
 
 def run_segment_by_sql_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_sql_case(_profile(spark, data_dir))
+    return by_sql_case(_spend(spark, data_dir))
 
 
 def run_segment_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-method comparison itself, computed without publishing anything."""
-    return method_comparison(materialize(_profile(spark, data_dir)))
+    return method_comparison(materialize(_spend(spark, data_dir)))
 
 
 def run_segment_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_bucket(_profile(spark, data_dir))
+    return by_bucket(_spend(spark, data_dir))
 
 
 def run_segment_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_quantile(materialize(_profile(spark, data_dir)))
+    return by_quantile(materialize(_spend(spark, data_dir)))
 
 
 def run_segment_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_rank(materialize(_profile(spark, data_dir)))
+    return by_rank(materialize(_spend(spark, data_dir)))
 
 
 def run_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize(by_threshold(_profile(spark, data_dir)))
+    return summarize(by_threshold(_spend(spark, data_dir)))
 
 
 def run_spend_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:

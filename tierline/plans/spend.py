@@ -26,7 +26,7 @@ TOP_K, MORE_THAN = 3, 1
 ORDER_TOTALS = (
     "SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_spend, "
     "count(total_amount) AS amounts, count(*) AS order_count "
-    "FROM (SELECT DISTINCT * FROM {orders} WHERE customer_id IS NOT NULL) GROUP BY customer_id"
+    "FROM (SELECT DISTINCT order_id, customer_id, total_amount FROM {orders} WHERE customer_id IS NOT NULL) GROUP BY customer_id"
 )
 DISTINCT_CUSTOMERS = "SELECT DISTINCT * FROM {customers}"
 
@@ -155,12 +155,14 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_totals(spark, read_input(spark, data_dir, "purchases"))
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_customers(spark, read_input(spark, data_dir, "shoppers"))
+def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each customer once, with all or only the named columns (the id among them)."""
+    shoppers = read_input(spark, data_dir, "shoppers")
+    return distinct_customers(spark, shoppers.select(*columns) if columns else shoppers)
 
 
 def run_customers_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers_in_city(spark, _customers(spark, data_dir), CITY)
+    return customers_in_city(spark, _customers(spark, data_dir, "customer_id", "first_name", "last_name", "city"), CITY)
 
 
 def run_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def run_customers_without_orders(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_city(spark, _customers(spark, data_dir), _totals(spark, data_dir))
+    return revenue_by_city(spark, _customers(spark, data_dir, "customer_id", "city"), _totals(spark, data_dir))
 
 
 def run_average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:

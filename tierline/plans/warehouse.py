@@ -27,6 +27,7 @@ from tierline import functions as tf
 from tierline.operators import top_k
 from tierline.session import new_run_folder
 from tierline.sources import read_input, save_table, write_parquet
+from tierline.sources.sinks import sql_text
 
 REPORT_TABLE = "customer_report"
 # Tier thresholds of the warehouse report: Gold above HIGH, Silver from LOW.
@@ -396,11 +397,23 @@ def run_top_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_customer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job into a fresh folder under the shared root."""
     accounts, orders = _inputs(spark, data_dir)
-    return customer_report_job(spark, accounts, orders, new_run_folder(spark, "customer-report"))
+    report = customer_report_job(spark, accounts, orders, new_run_folder(spark, "customer-report"))
+    spark.sql(f"ALTER TABLE {REPORT_TABLE} SET TBLPROPERTIES ('built_from' = {sql_text(data_dir)})")
+    return report
+
+
+def saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report table saved from these inputs; built first only if there is none."""
+    if spark.catalog.tableExists(REPORT_TABLE):
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {REPORT_TABLE}").collect())
+        if properties.get("built_from") == data_dir:
+            return spark.table(REPORT_TABLE)
+    run_customer_report_job(spark, data_dir)
+    return spark.table(REPORT_TABLE)
 
 
 def run_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_summary(run_customer_report_job(spark, data_dir))
+    return report_summary(customer_report(*_clean_inputs(spark, data_dir)))
 
 
 def run_verify_saved_report(spark: SparkSession, data_dir: str) -> DataFrame:

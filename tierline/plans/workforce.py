@@ -163,9 +163,17 @@ def employee_roster(staff: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def department_roster(departments: DataFrame, staff: DataFrame) -> DataFrame:
-    return departments.join(
-        staff.select("department_id", "emp_id", "emp_name"), "department_id", "left"
-    ).select("department_id", "department_name", "emp_id", "emp_name")
+    """Employees with their department, and the departments that have none.
+
+    Joined from the employees, so a department with a large share of them is
+    never gathered in one task: the departments are broadcast or, beyond the
+    limit for that, Spark can split the employees' side.
+    """
+    columns = ["department_id", "department_name", "emp_id", "emp_name"]
+    members = staff.join(departments, "department_id", "inner").select(*columns)
+    used = staff.select("department_id").distinct()
+    empty = departments.join(used, "department_id", "left_anti")
+    return members.unionByName(empty.select("department_id", "department_name"), allowMissingColumns=True)
 
 
 def unassigned_employees(staff: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ number 501).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,7 +137,8 @@ def read_checked_csv_folder(
     through the driver; it holds one short string per file, never data.
     """
     report = header_check(spark, folder, schema, glob)
-    good = [r.file_path for r in report.filter("matches").select("file_path").collect()]
+    # Spark reports file names as URIs, in which a space is %20.
+    good = [unquote(r.file_path) for r in report.filter("matches").select("file_path").collect()]
     rejected = report.filter(~F.col("matches"))
     if not good:
         return spark.createDataFrame([], schema), rejected

@@ -7,11 +7,18 @@ paths; nothing here picks a folder on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def save_table(
     df: DataFrame,
     name: str,
@@ -19,24 +26,23 @@ def save_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Replace the table ``name`` (stored at ``path``) with ``df``; read it back.
+    """Replace the table ``name`` (stored below ``path``) with ``df``; read it back.
 
-    The table is external: its files live at the given path, which must be
-    reachable by every executor. Returns a fresh scan of the saved table.
+    The table is external: ``path`` must be reachable by every executor. Each
+    save writes a new folder below it, and the table moves there only once
+    all files are written. A failed write therefore leaves the earlier table
+    as it was, and a table can be replaced by a query over itself. Folders of
+    earlier saves stay until the owner of ``path`` removes them.
     """
-    # A full replace: with dynamic partition overwrite, partitions missing from
-    # ``df`` would otherwise survive under the path.
-    writer = (
-        df.write.mode("overwrite")
-        .format(fmt)
-        .option("path", path)
-        .option("partitionOverwriteMode", "static")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or []).format(fmt).save(folder)
     spark = df.sparkSession
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION {sql_text(folder)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
@@ -81,6 +87,7 @@ def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> Data
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("nullValue", "\u0000")
+        .option("multiLine", True)  # text may hold line breaks
         .schema(schema)
         .csv(path)
     )
