@@ -28,7 +28,9 @@ def _warehouse_report(spark: SparkSession, data: str, out: str) -> DataFrame:
 
 
 def _report_cohorts(spark: SparkSession, data: str, out: str) -> DataFrame:
-    _warehouse_report(spark, data, f"{out}/report")
+    """Reads the report that warehouse-report saved; builds it only if there is none."""
+    if not spark.catalog.tableExists(warehouse.REPORT_TABLE):
+        _warehouse_report(spark, data, f"{out}/report")
     return cohorts.report_cohort_job(spark, f"{out}/cohorts")
 
 
@@ -65,7 +67,7 @@ def _feed_merge(spark: SparkSession, data: str, out: str) -> DataFrame:
 
 def _feed_stream(spark: SparkSession, data: str, out: str) -> DataFrame:
     """``--data`` is the landing folder of order-line Parquet files here."""
-    order_feed_stream.run_version_log(spark, data, out)
+    order_feed_stream.run_merge(spark, data, out)
     return order_feed_stream.daily_sales(spark, out)
 
 
