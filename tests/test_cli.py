@@ -8,6 +8,7 @@ import shutil
 import pytest
 
 from tierline import cli
+from tierline.plans import warehouse
 from tests.conftest import data_dir
 
 # The folder each job leaves under --out, proving it wrote its result.
@@ -20,7 +21,7 @@ WRITES = {
     "staff-enrichment": "staff_enriched",
     "feed-ingest": "quarantine",
     "feed-merge": "orders",
-    "feed-stream": "versions",
+    "feed-stream": "days",
 }
 
 
@@ -40,6 +41,13 @@ def test_job_writes_into_the_output_folder(spark, scratch_dir, job):
     assert os.path.isdir(os.path.join(out, WRITES[job]))
 
 
+def test_cohorts_read_the_saved_report(spark, scratch_dir, monkeypatch):
+    data = data_dir("sf0.001")
+    cli.main(["warehouse-report", "--data", data, "--out", scratch_dir, "--show", "0"])
+    monkeypatch.setattr(warehouse, "customer_report_job", lambda *_: 1 / 0)
+    cli.main(["report-cohorts", "--data", data, "--out", os.path.join(scratch_dir, "out"), "--show", "0"])
+
+
 def test_explain_prints_the_plan(spark, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "out")
     cli.main(["staff-enrichment", "--data", data_dir("sf0.001"), "--out", out, "--show", "0", "--explain"])

@@ -1,4 +1,4 @@
-"""Cast report, line repair, incremental ingest, retention and link checks."""
+"""Cast report, line repair, incremental ingest, change history, retention and link checks."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ import os
 import pytest
 
 from tierline import schemas
-from tierline.plans import feed_increment, feed_repair, order_feed, references, retention
+from tierline.plans import feed_increment, feed_repair, order_feed, order_history, references, retention
 from tierline.sources import write_csv
 from tests.conftest import assert_same, data_dir, norm_rows
 
 CASES = [
     (feed_repair.run_feed_cast_report, feed_repair.FEED_CAST_REPORT_SQL),
     (feed_repair.run_rejected_line_repair_job, feed_repair.REJECTED_LINE_REPAIR_SQL),
+    (order_history.run_order_change_history, order_history.ORDER_CHANGE_HISTORY_SQL),
     (references.run_reference_check, references.REFERENCE_CHECK_SQL),
 ]
 
@@ -119,3 +120,23 @@ def test_link_check_counts_missing_unknown_and_unused(spark):
     keys = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
     assert tuple(references.check_link("r", refs, keys).first()) == ("r", 6, 1, 3, 2, 1)
     assert tuple(references.check_link("r", refs.limit(0), keys.limit(0)).first()) == ("r", 0, 0, 0, 0, 0)
+
+
+def test_history_skips_repeats_and_leaves_no_gap(spark):
+    def at(hour):
+        return dt.datetime(2024, 3, 1, hour)
+
+    day = dt.date(2024, 2, 28)
+    # Made-up versions of one order: pending, again pending, two at once, pending again.
+    rows = [("f", 1, at(1), 1, 7, day, "Pending", None), ("f", 2, at(2), 1, 7, day, "Pending", None),
+            ("f", 3, at(3), 1, 7, day, "Pending", None), ("f", 4, at(3), 1, 7, day, "Shipped", None),
+            ("g", 1, at(4), 1, 7, day, "Pending", None)]
+    lines = spark.createDataFrame(
+        rows,
+        "file_name string, line_no bigint, arrived_at timestamp, order_id bigint, customer_id bigint, "
+        "order_date date, status string, total_amount decimal(18,2)",
+    )
+    history = order_history.change_history(lines.unionByName(lines)).orderBy("valid_from").collect()
+    assert [(r.status, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.is_current) for r in history] == [
+        ("Pending", 1, 3, False), ("Shipped", 3, 4, False), ("Pending", 4, None, True)
+    ]

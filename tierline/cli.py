@@ -21,16 +21,9 @@ from tierline.sources import read_input
 from tierline.streaming import order_feed as order_feed_stream
 
 
-def _warehouse_report(spark: SparkSession, data: str, out: str) -> DataFrame:
-    accounts = read_input(spark, data, "accounts")
-    orders = read_input(spark, data, "account_orders")
-    return warehouse.customer_report_job(spark, accounts, orders, out)
-
-
 def _report_cohorts(spark: SparkSession, data: str, out: str) -> DataFrame:
-    """Reads the report that warehouse-report saved; builds it only if there is none."""
-    if not spark.catalog.tableExists(warehouse.REPORT_TABLE):
-        _warehouse_report(spark, data, f"{out}/report")
+    """Reads the report saved from ``--data``; builds it only if there is none."""
+    warehouse.saved_report(spark, data)
     return cohorts.report_cohort_job(spark, f"{out}/cohorts")
 
 
@@ -72,7 +65,7 @@ def _feed_stream(spark: SparkSession, data: str, out: str) -> DataFrame:
 
 
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
-    "warehouse-report": _warehouse_report,
+    "warehouse-report": warehouse.build_report,
     "report-cohorts": _report_cohorts,
     "retail-etl": _retail_etl,
     "spend-analysis": _spend_analysis,

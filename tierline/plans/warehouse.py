@@ -394,14 +394,19 @@ def run_top_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_repeat_customers(run_clean_orders(spark, data_dir))
 
 
-def run_customer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report job into a fresh folder under the shared root."""
+def build_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run the report job on the tables of ``data_dir`` and note on the saved table what it was built from."""
     accounts, orders = _inputs(spark, data_dir)
-    report = customer_report_job(spark, accounts, orders, new_run_folder(spark, "customer-report"))
+    report = customer_report_job(spark, accounts, orders, out_dir)
     spark.sql(f"ALTER TABLE {REPORT_TABLE} SET TBLPROPERTIES ('built_from' = {sql_text(data_dir)})")
     return report
 
 
+def run_customer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job into a fresh folder under the shared root."""
+    return build_report(spark, data_dir, new_run_folder(spark, "customer-report"))
+
+
 def saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table saved from these inputs; built first only if there is none."""
     if spark.catalog.tableExists(REPORT_TABLE):
