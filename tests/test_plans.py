@@ -7,11 +7,26 @@ import inspect
 
 import pytest
 
-from tierline.plans import cohorts, order_feed, retail, segmentation, spend, staff, warehouse, workforce
+from tierline.plans import (
+    cohorts,
+    feed_repair,
+    order_feed,
+    order_history,
+    references,
+    retail,
+    segmentation,
+    spend,
+    staff,
+    warehouse,
+    workforce,
+)
 from tierline.streaming import order_feed as order_feed_stream
 from tests.conftest import data_dir
 
-MODULES = [warehouse, cohorts, retail, spend, segmentation, workforce, staff, order_feed, order_feed_stream]
+MODULES = [
+    warehouse, cohorts, retail, spend, segmentation, workforce, staff, order_feed, order_feed_stream,
+    feed_repair, order_history, references,
+]
 RUNNERS = [
     (f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn)
     for m in MODULES
