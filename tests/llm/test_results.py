@@ -177,6 +177,26 @@ def test_edited_leaks_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == leaked
 
 
+@pytest.mark.parametrize("copies", [5, 1000])
+@pytest.mark.parametrize("edits_vary", [False, True])
+def test_repeated_edited_leaks_are_found(spark, copies, edits_vary):
+    source = random.Random(9)
+    item = made_up_text(source, 38)
+    edited = [f"new{i}" if i % 9 == 4 else w for i, w in enumerate(item)]
+    rows = [(0, " ".join(made_up_text(source, 20) + item))]
+    for i in range(1, copies + 1):
+        copy = list(edited)
+        if edits_vary:
+            copy[source.randrange(38)] = f"own{i}"
+        rows.append((i, " ".join(made_up_text(source, 20) + copy + made_up_text(source, 20))))
+    rows += [(-i, " ".join(made_up_text(source, 60))) for i in range(1, 20)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"),
+    )
+    assert sorted(r.doc_id for r in found.collect()) == list(range(copies + 1))
+
+
 def test_alignment_equals_the_plain_recurrence():
     source = np.random.default_rng(5)
     pieces = [source.integers(0, 4, n) for n in (1, 5, 9, 9)]

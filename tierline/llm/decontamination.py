@@ -1,6 +1,8 @@
 """Find benchmark items inside training documents, edited copies included.
 
 Three-word sequences of the items that are rare in the corpus are the seeds.
+A sequence is as frequent as the words around it are varied, so any number of
+copies of one passage leaves its sequences rare.
 A document that holds a seed gives up only the words around it; those are
 aligned with the item by Smith-Waterman, word by word, so replaced, missing
 and added words lower the score instead of hiding the copy.
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import written
-from tierline.llm.words import grams, slices, words
+from tierline.llm.words import Words, grams, mix, slices, words
 from tierline.sources import read_input
 
 SEED_WORDS = 3
@@ -30,6 +32,8 @@ REACH = 96
 #: Bits of the seed map: 8 MB.
 MAP_BITS = 1 << 26
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Sequences with at most this many different surroundings are always seeds.
+FEW_SURROUNDINGS = 32
 #: Share of the best possible score from which a passage counts as a copy.
 LEAST_SCORE = 0.6
 
@@ -53,10 +57,15 @@ def _piece_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         found = _Row(lists.flatten().to_numpy().view(np.uint64), first)
         hashes, first = grams(found, SEED_WORDS)
-        of = pa.array(np.repeat(np.arange(len(batch)), np.diff(first)))
+        row, before, after = _surroundings(found, hashes, first, np.arange(len(hashes)))
+        of = pa.array(row)
         yield pa.record_batch(
-            [batch.column("item_id").take(of), batch.column("piece").take(of), pa.array(hashes.view(np.int64))],
-            names=["item_id", "piece", "seed"],
+            [
+                batch.column("item_id").take(of),
+                batch.column("piece").take(of),
+                *(pa.array(x.view(np.int64)) for x in (hashes, before, after)),
+            ],
+            names=["item_id", "piece", "seed", "before", "after"],
         )
 
 
@@ -67,6 +76,20 @@ class _Row:
         self.hashes, self.first = hashes, first
 
 
+def _surroundings(
+    found: Words | _Row, hashes: np.ndarray, first: np.ndarray, at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the sequences ``at``: their row, and their hash together with the
+    word before and with the word after (0 at either end of a row)."""
+    row = np.searchsorted(first, at, "right") - 1
+    start = found.first[row] + at - first[row]
+    end = start + SEED_WORDS
+    padded = np.append(found.hashes, np.uint64(0))
+    before = np.where(start > found.first[row], padded[start - 1], np.uint64(0))
+    after = np.where(end < found.first[row + 1], padded[end], np.uint64(0))
+    return row, mix(hashes[at] + before), mix(hashes[at] ^ mix(after))
+
+
 def _seed_map(seeds: DataFrame) -> np.ndarray:
     """Bit ``seed mod MAP_BITS`` is set for every seed. Never over 8 MB."""
     place = F.pmod("seed", F.lit(MAP_BITS)) + 1
@@ -86,18 +109,22 @@ def _in_map(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
-def _document_counts(spark: SparkSession, bits: np.ndarray) -> Callable:
-    shared = spark.sparkContext.broadcast(bits)
+def _sequence_counts(spark: SparkSession, bits: np.ndarray, neighbours: np.ndarray) -> Callable:
+    """Count sequences by what surrounds them; 0 where the text goes on as in an item."""
+    shared = spark.sparkContext.broadcast((bits, neighbours))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch.column("text")):
-                hashes, first = grams(words(part), SEED_WORDS)
-                hit = np.flatnonzero(_in_map(hashes, shared.value))
-                row = np.searchsorted(first, hit, "right")
-                pairs = np.unique(np.stack([hashes[hit], row.astype(np.uint64)]), axis=1)
-                seed, n = np.unique(pairs[0], return_counts=True)
-                yield pa.record_batch([pa.array(seed.view(np.int64)), pa.array(n, pa.int64())], names=["seed", "n"])
+                found = words(part)
+                hashes, first = grams(found, SEED_WORDS)
+                hit = np.flatnonzero(_in_map(hashes, shared.value[0]))
+                _, before, after = _surroundings(found, hashes, first, hit)
+                goes_on = _in_map(before, shared.value[1]) | _in_map(after, shared.value[1])
+                around = np.where(goes_on, np.uint64(0), mix(before + mix(after)))
+                yield pa.record_batch(
+                    [pa.array(hashes[hit].view(np.int64)), pa.array(around.view(np.int64))], names=["seed", "around"]
+                )
 
     return count
 
@@ -210,19 +237,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
         for table, key in ((documents, "doc_id"), (benchmark, "item_id"))
     )
     pieces = written(items.mapInArrow(_pieces, "item_id bigint, piece int, piece_words array<bigint>"), "pieces")
-    seeds = written(pieces.mapInArrow(_piece_seeds, "item_id bigint, piece int, seed bigint").distinct(), "seeds")
+    sequences = written(
+        pieces.mapInArrow(_piece_seeds, "item_id bigint, piece int, seed bigint, before bigint, after bigint"), "sequences"
+    )
+    seeds = sequences.select("item_id", "piece", "seed").distinct()
+    neighbours = sequences.select(F.explode(F.array("before", "after")).alias("seed"))
 
-    counts = docs.mapInArrow(_document_counts(spark, _seed_map(seeds)), "seed bigint, n bigint")
-    counts = written(counts.groupBy("seed").agg(F.sum("n").alias("n")), "seed-counts")
+    counts = docs.mapInArrow(
+        _sequence_counts(spark, _seed_map(seeds), _seed_map(neighbours)), "seed bigint, around bigint"
+    )
+    goes_on = F.col("around") == 0
+    counts = written(
+        counts.groupBy("seed", "around")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("seed")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.when(goes_on, F.col("n"))), F.lit(0)).alias("copies")),
+        "seed-counts",
+    )
     counted = written(
-        seeds.join(counts, "seed", "left").select("item_id", "piece", "seed", F.coalesce("n", F.lit(0)).alias("n")),
+        seeds.join(counts, "seed", "left").select(
+            "item_id", "piece", "seed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "copies"))
+        ),
         "counted-seeds",
     )
-    # Rare is relative to the piece itself: in a passage that a third of all
-    # documents share, every sequence is frequent.
+    # Rare is relative to the piece itself, whose words may all be common ones,
+    # and to the copies: many differently edited ones vary the surroundings too.
     usual = counted.groupBy("item_id", "piece").agg(F.percentile_approx("n", 0.25).alias("low"))
+    most = F.greatest(F.lit(FEW_SURROUNDINGS), 4 * (F.col("low") + 1), "copies")
     rare = written(
-        counted.join(usual, ["item_id", "piece"]).filter("n > 0 and n <= 4 * (low + 1)").select("item_id", "piece", "seed"),
+        counted.join(usual, ["item_id", "piece"]).filter((F.col("n") > 0) & (F.col("n") <= most)).select("item_id", "piece", "seed"),
         "rare-seeds",
     )
 
