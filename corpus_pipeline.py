@@ -19,6 +19,10 @@ from tierline.llm.tables import written
 from tierline.sources import read_input
 
 
+#: Documents that share this much of their word shingles are near copies.
+NEAR_PERCENT = 80
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``; other columns may have any name."""
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -45,7 +49,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, near_duplicates(docs, NEAR_PERCENT).filter("not kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

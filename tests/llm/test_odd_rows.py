@@ -97,3 +97,12 @@ def test_stages_keep_the_columns(spark, tmp_path, stage):
     assert stage[1](spark, odd, str(tmp_path)).columns == odd.columns
     assert stage[1](spark, odd, str(tmp_path)).count() <= 3 * len(ODD)
     assert stage[1](spark, odd.limit(0), str(tmp_path)).collect() == []
+
+
+def test_near_copies_from_80_percent_on_go(spark, tmp_path):
+    words = [f"word{i}" for i in range(104)]
+    # Two changed words spoil 10 of 100 shingles: 90 of 110 are shared, 81.8 percent.
+    copy = ["other" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en", "a", 0), (2, " ".join(copy), "en", "a", 0)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [1]

@@ -59,7 +59,8 @@ def test_components_of_paths_stars_and_rings(spark):
     assert len(got) == len(nodes)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_all_pairs(spark, percent):
     source = random.Random(2)
     rows, words = [], []
     for family in range(12):
@@ -75,10 +76,10 @@ def test_near_duplicates_equal_all_pairs(spark):
         (a, b)
         for a in range(len(sets))
         for b in range(a)
-        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     want = joined(dict(rows), links)
-    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), percent).collect()
     assert {r.doc_id: r.component_id for r in got} == want
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == want[r.doc_id]) for r in got)
 

@@ -3,8 +3,9 @@
 Every text becomes its set of distinct five-word shingles. One hash function
 yields two signature values, the smallest and the largest hash of the set,
 so a signature of 288 values takes 144 passes over the shingles. Texts that
-agree in all eight values of one of 36 bands are compared on their full
-sets; a pair at the threshold of 0.85 shares no band once in 1.7 million.
+agree in all values of one band are compared on their full sets. With 36
+bands of eight values, a pair at a threshold of 0.85 shares no band once in
+1.7 million; with 48 bands of six, one at 0.8 once in 2 million.
 
 Texts with equal sets are one node from the start. The others are compared
 in two steps, neither of which writes out all pairs of a band:
@@ -17,7 +18,8 @@ in two steps, neither of which writes out all pairs of a band:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,23 @@ from tierline.llm.words import grams, mix, slices, words
 from tierline.sources import read_input
 
 SHINGLE_WORDS = 5
-BANDS = 36
-BAND_VALUES = 8
-VALUES = BANDS * BAND_VALUES
-#: A pair at the threshold disagrees in 40 of 288 values on average, with a
-#: standard deviation of 6; it exceeds this number once in 200,000.
-MOST_DIFFERENT = 67
+VALUES = 288
+
+
+class Banding(NamedTuple):
+    """How signatures are compared for thresholds from ``percent`` on.
+
+    A pair at 85 percent disagrees in 40 of 288 values on average, with a
+    standard deviation of 6, one at 80 percent in 54, with one of 6.6; either
+    exceeds ``most_different`` once in 200,000.
+    """
+
+    percent: int
+    band_values: int
+    most_different: int
+
+
+BANDINGS = (Banding(85, 8, 67), Banding(80, 6, 84))
 
 _SIGNATURE = (
     "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, digits array<bigint>"
@@ -48,47 +61,50 @@ def _distinct_shingles(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]
         yield at, [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng(11)
-    factors = random.integers(1, 1 << 31, VALUES // 2, np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = random.integers(0, 1 << 32, VALUES // 2, np.uint32)
-    for batch in batches:
-        ids = batch.column("doc_id")
-        for at, sets in _distinct_shingles(batch.column("text")):
-            size = np.array([len(s) for s in sets])
-            full = np.flatnonzero(size)
-            values = np.zeros((VALUES, len(sets)), np.uint32)
-            sums = np.zeros((2, len(sets)), np.uint64)
-            if len(full):
-                joined = np.concatenate(sets)
-                first = (np.cumsum(size) - size)[full]
-                sums[0, full] = np.add.reduceat(joined, first)
-                sums[1, full] = np.add.reduceat(mix(joined), first)
-                short = (joined >> np.uint64(32)).astype(np.uint32)
-                for k in range(VALUES // 2):
-                    hashed = short * factors[k] + shifts[k]
-                    values[2 * k, full] = np.minimum.reduceat(hashed, first)
-                    values[2 * k + 1, full] = np.maximum.reduceat(hashed, first)
-            bands = np.zeros((len(sets), BANDS), np.uint64)
-            for k in range(VALUES):
-                bands[:, k // BAND_VALUES] = mix(bands[:, k // BAND_VALUES] + values[k] + np.uint64(k))
-            digits = np.zeros((len(sets), VALUES // 16), np.uint64)
-            for k in range(VALUES):
-                digits[:, k // 16] |= (values[k] & np.uint32(15)).astype(np.uint64) << np.uint64(4 * (k % 16))
-            yield pa.record_batch(
-                [
-                    ids.slice(at, len(sets)),
-                    pa.array(size, pa.int64()),
-                    *(pa.array(s.view(np.int64)) for s in sums),
-                    *(
-                        pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(
-                            pa.list_(pa.int64())
-                        )
-                        for x in (bands, digits)
-                    ),
-                ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "digits"],
-            )
+def _signatures(band_values: int) -> Callable:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(11)
+        factors = random.integers(1, 1 << 31, VALUES // 2, np.uint32) * np.uint32(2) + np.uint32(1)
+        shifts = random.integers(0, 1 << 32, VALUES // 2, np.uint32)
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for at, sets in _distinct_shingles(batch.column("text")):
+                size = np.array([len(s) for s in sets])
+                full = np.flatnonzero(size)
+                values = np.zeros((VALUES, len(sets)), np.uint32)
+                sums = np.zeros((2, len(sets)), np.uint64)
+                if len(full):
+                    joined = np.concatenate(sets)
+                    first = (np.cumsum(size) - size)[full]
+                    sums[0, full] = np.add.reduceat(joined, first)
+                    sums[1, full] = np.add.reduceat(mix(joined), first)
+                    short = (joined >> np.uint64(32)).astype(np.uint32)
+                    for k in range(VALUES // 2):
+                        hashed = short * factors[k] + shifts[k]
+                        values[2 * k, full] = np.minimum.reduceat(hashed, first)
+                        values[2 * k + 1, full] = np.maximum.reduceat(hashed, first)
+                bands = np.zeros((len(sets), VALUES // band_values), np.uint64)
+                for k in range(VALUES):
+                    bands[:, k // band_values] = mix(bands[:, k // band_values] + values[k] + np.uint64(k))
+                digits = np.zeros((len(sets), VALUES // 16), np.uint64)
+                for k in range(VALUES):
+                    digits[:, k // 16] |= (values[k] & np.uint32(15)).astype(np.uint64) << np.uint64(4 * (k % 16))
+                yield pa.record_batch(
+                    [
+                        ids.slice(at, len(sets)),
+                        pa.array(size, pa.int64()),
+                        *(pa.array(s.view(np.int64)) for s in sums),
+                        *(
+                            pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(
+                                pa.list_(pa.int64())
+                            )
+                            for x in (bands, digits)
+                        ),
+                    ],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "digits"],
+                )
+
+    return sign
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +156,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     ``kept`` (true for that document). A text of fewer than five words is one
     shingle; null, empty and blank texts have none and are linked with
     nothing. Rows that share a ``doc_id`` share its links; a row without a
-    ``doc_id`` has no component and is kept. ``percent`` may not be below 85,
+    ``doc_id`` has no component and is kept. ``percent`` may not be below 80,
     which the bands are made for.
     """
-    if percent < 85:
-        raise ValueError("the bands find pairs of 85 percent and more")
+    banding = next((b for b in BANDINGS if percent >= b.percent), None)
+    if not banding:
+        raise ValueError("the bands find pairs of 80 percent and more")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signatures = written(docs.mapInArrow(_signatures, _SIGNATURE), "signatures")
+    signatures = written(docs.mapInArrow(_signatures(banding.band_values), _SIGNATURE), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
     filled = signatures.filter("n_shingles > 0 and doc_id is not null")
     classes = written(filled.groupBy(*same_set).agg(F.min("doc_id").alias("head")), "classes")
@@ -179,7 +196,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
             & (F.col("x.doc_id") < F.col("y.doc_id"))
             & (F.col("x.component") != F.col("y.component"))
             & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (_different_values() <= MOST_DIFFERENT)
+            & (_different_values() <= banding.most_different)
             & (first_shared_band == F.col("x.band")),
         )
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
