@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.boilerplate_lines import remove_shared_lines
+from tierline.llm.boilerplate_lines import document_lines, lines_to_drop, remaining_lines
 from tierline.llm.decontamination import find_leaks
 from tierline.llm.near_dedup import near_duplicates
 from tierline.llm.quality_rules import judge_quality
@@ -34,15 +34,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that many sources share. A document of which nothing
-    is left goes: every line of it is kept elsewhere."""
-    cleaned = remove_shared_lines(docs).filter("removed_lines > 0").select("doc_id", F.col("text").alias("_cleaned"))
-    joined = docs.join(cleaned, "doc_id", "left")
-    changed = F.col("_cleaned").isNotNull()
+    """Take out lines that many sources share and repeated passages. If every
+    line of a changed document stands in an earlier one, all of it goes."""
+    lines = document_lines(docs)
+    drops = written(lines_to_drop(lines).withColumnRenamed("drop", "_drop"), "lines-to-drop")
+    first = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    joined = _without(docs, drops.join(first, "doc_id", "left_anti")).join(drops, "doc_id", "left")
+    changed = F.col("_drop").isNotNull() & F.col("text").isNotNull()
+    text = F.when(changed, F.array_join(remaining_lines(F.col("text"), F.col("_drop")), "\n")).otherwise(F.col("text"))
     return (
-        joined.filter(~changed | F.col("_cleaned").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("n_chars", F.when(changed, F.length("_cleaned")).otherwise(F.col("n_chars")).cast("bigint"))
-        .withColumn("text", F.coalesce("_cleaned", "text"))
+        joined.withColumn("text", text)
+        .filter(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("bigint"))
         .select(*docs.columns)
     )
 

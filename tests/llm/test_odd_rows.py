@@ -106,3 +106,10 @@ def test_near_copies_from_80_percent_on_go(spark, tmp_path):
     rows = [(1, " ".join(words), "en", "a", 0), (2, " ".join(copy), "en", "a", 0)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path))
     assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_copies_leave_no_remnants_of_short_lines(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"a title\n{passage}{own}", "en", "a", 0) for i, own in enumerate(["", "", "\nown"])]
+    got = corpus_pipeline.drop_shared_lines(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in got} == {0: rows[0][1], 2: "a title\nown"}

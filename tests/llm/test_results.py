@@ -156,6 +156,19 @@ def test_shared_lines_leave_one_copy(spark):
         assert got[doc_id].removed_lines == text.count("\n") + 1 - len(stays)
 
 
+def test_long_lines_repeat_in_one_document_only(spark):
+    passage, short = (" ".join(f"word{i}" for i in range(n)) for n in (51, 50))
+    sources = ["a", "b", "b", "b"]
+    rows = [(i, f"own {i}\n{passage if i != 1 else 'none'}\n{short}", s) for i, s in enumerate(sources)]
+    rows.append((9, f"{passage} twice\n{passage} twice", "c"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in boilerplate_lines.remove_shared_lines(docs).collect()}
+    assert got == {
+        **{i: (text, 0) for i, text, _ in rows if i in (0, 1, 9)},
+        **{i: (f"own {i}\n{short}", 1) for i in (2, 3)},
+    }
+
+
 def test_edited_leaks_are_found(spark):
     source = random.Random(4)
     items = [made_up_text(source, source.choice([12, 40, 150])) for _ in range(20)]

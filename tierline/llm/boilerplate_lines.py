@@ -1,9 +1,9 @@
-"""Removal of lines that many sites share.
+"""Removal of lines that many sites share and of long passages that repeat.
 
 Only DataFrame functions are used. A sketch per line counts the sites that
 show it; sketches merge by aggregation, so a line on every page costs no
 more than another. Only lines whose estimate is near the limit are counted
-exactly.
+exactly. A long line is no chance repeat, so a second document is enough.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.source_mix import word_count
 from tierline.llm.tables import written
 from tierline.sources import read_input
 
 #: A line on at least this many sites is boilerplate.
 SITES = 10
+#: A line of more words is a passage, which only one document keeps.
+LONG_WORDS = 50
 #: Registers of a sketch as a power of two; its standard error is 6.5 percent.
 SKETCH_BITS = 8
 #: Estimates this close to the limit, as a share of it, are counted exactly.
@@ -26,20 +29,42 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _is_long(line: Column) -> Column:
+    # So many words have at least a space between each two.
+    return F.when(F.length(line) > 2 * LONG_WORDS, word_count(line) > LONG_WORDS).otherwise(False)
+
+
+def document_lines(documents: DataFrame, site: str = "source") -> DataFrame:
+    """``doc_id``, ``site``, ``line`` (a hash) and ``long`` of every line that
+    is not blank, written once. Rows without a ``doc_id`` are left out."""
+    named = F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site")
+    return written(
+        documents.filter("doc_id is not null")
+        .select("doc_id", named, F.explode(F.split("text", "\n")).alias("line"))
+        .filter(F.trim("line") != "")
+        .select("doc_id", "site", _line_key(F.col("line")).alias("line"), _is_long(F.col("line")).alias("long")),
+        "lines",
+    )
+
+
 def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """``line, first_doc`` of lines on at least ``sites`` sites.
+    """``line, first_doc`` of lines on at least ``sites`` sites and of long
+    lines in at least two documents.
 
-    Takes ``line`` (bigint), ``site`` (string) and ``doc_id``; ``first_doc``
-    is the smallest ``doc_id`` with the line.
+    Takes the columns of ``document_lines``; ``first_doc`` is the smallest
+    ``doc_id`` with the line.
     """
+    passage = F.col("long") & (F.col("first_doc") < F.col("last_doc"))
     spread = written(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("estimate"),
             F.min("doc_id").alias("first_doc"),
-        ).filter(F.col("estimate") >= sites * (1 - MARGIN)),
+            F.max("doc_id").alias("last_doc"),
+            F.max("long").alias("long"),
+        ).filter(passage | (F.col("estimate") >= sites * (1 - MARGIN))),
         "spread",
     )
-    sure = F.col("estimate") > sites * (1 + MARGIN)
+    sure = passage | (F.col("estimate") > sites * (1 + MARGIN))
     counted = (
         lines.join(spread.filter(~sure).select("line"), "line", "left_semi")
         .select("line", "site")
@@ -54,8 +79,28 @@ def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     )
 
 
+def lines_to_drop(lines: DataFrame, sites: int = SITES) -> DataFrame:
+    """``doc_id`` and ``drop``, the shared lines that another document keeps;
+    one row for each document that has any. Takes ``document_lines``."""
+    shared = written(shared_lines(lines, sites), "shared-lines")
+    return (
+        lines.join(shared, "line")
+        .filter(F.col("doc_id") != F.col("first_doc"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("line").alias("drop"))
+    )
+
+
+def remaining_lines(text: Column, drop: Column) -> Column:
+    """The lines of a text, as an array, without those in ``drop``."""
+    return F.filter(F.split(text, "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains(drop, _line_key(x)))
+
+
 def remove_shared_lines(documents: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
-    """Take lines that at least ``sites`` sites share out of all documents but one.
+    """Take repeated lines out of all documents but one.
+
+    These are lines that at least ``sites`` sites share, and lines of more
+    than 50 words that a second document has, on whatever site.
 
     Takes ``doc_id``, ``text`` and the column that names the site (null and
     empty count as one site). Lines are compared without the spaces around
@@ -64,31 +109,16 @@ def remove_shared_lines(documents: DataFrame, site: str = "source", sites: int =
     per input row: ``doc_id``, ``text`` and ``removed_lines``. Texts without
     such a line, null texts and rows without a ``doc_id`` stay as they are.
     """
-    docs = documents.select("doc_id", "text", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"))
-    text_lines = F.split("text", "\n")
-    lines = written(
-        docs.filter("doc_id is not null")
-        .select("doc_id", "site", F.explode(text_lines).alias("line"))
-        .filter(F.trim("line") != "")
-        .select("doc_id", "site", _line_key(F.col("line")).alias("line")),
-        "lines",
-    )
-    shared = written(shared_lines(lines, sites), "shared-lines")
-    by_doc = (
-        lines.join(shared, "line")
-        .filter(F.col("doc_id") != F.col("first_doc"))
-        .groupBy(F.col("doc_id").alias("key"))
-        .agg(F.collect_set("line").alias("drop"))
-    )
-    stays = F.filter(text_lines, lambda x: (F.trim(x) == "") | ~F.array_contains("drop", _line_key(x)))
+    drops = lines_to_drop(document_lines(documents, site), sites)
+    stays = remaining_lines(F.col("text"), F.col("drop"))
     changed = F.col("drop").isNotNull() & F.col("text").isNotNull()
-    return docs.join(by_doc, F.col("doc_id") == F.col("key"), "left").select(
+    return documents.select("doc_id", "text").join(drops, "doc_id", "left").select(
         "doc_id",
         F.when(changed, F.array_join(stays, "\n")).otherwise(F.col("text")).alias("text"),
-        F.when(changed, F.size(text_lines) - F.size(stays)).otherwise(0).cast("bigint").alias("removed_lines"),
+        F.when(changed, F.size(F.split("text", "\n")) - F.size(stays)).otherwise(0).cast("bigint").alias("removed_lines"),
     )
 
 
 def run_shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` without the lines that ten or more sources share."""
+    """All ``documents`` without lines that ten or more sources share and repeated passages."""
     return remove_shared_lines(read_input(spark, data_dir, "documents"))
