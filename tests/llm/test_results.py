@@ -281,6 +281,18 @@ def test_main_text_of_a_page():
     ]
 
 
+def test_articles_are_whole_whatever_surrounds_them():
+    text = "The house and the garden are in the middle of the town and it is good to be there for a day."
+    for page, want in {
+        f'<div class="content with-sidebar"><article><p>{text}</p></article></div>': [text],
+        f'<div class="sidebar"><article><p>{text}</p></article></div>': [text],
+        f'<article><section id="related-work"><h2 id="search">Search</h2><p>{text}</p></section></article>': ["Search", text],
+        f"<div>Home</div><article><h1>Title</h1><p>By X</p><p>{text}</p><p>End</p></article><div>(c) X</div>": ["Title", "By X", text, "End"],
+        f'<article><p>{text}</p><div class="related-posts">More</div></article><div id="comments"><article>No</article></div>': [text],
+    }.items():
+        assert html_text.main_text(page).split("\n\n") == want
+
+
 def test_short_blocks_follow_the_nearest_judged_block():
     long_text = "The house and the garden are in the middle of the town and it is good to be there for a day."
     links = '<p><a href="x">' + "many links to other pages of this and that " * 3 + "</a></p>"

@@ -2,9 +2,10 @@
 
 A page is cut into blocks (paragraphs, headings, list items, table rows).
 Blocks in menus, forms, adverts, reader comments and the like are left out
-by their markup. The rest is judged twice: first by length, share of linked
-text and share of function words; then blocks that are too short to judge
-follow the nearest block that could be judged.
+by their markup. If the page marks an article, the rest of it is the text.
+Otherwise blocks are judged twice: first by length, share of linked text and
+share of function words; then blocks that are too short to judge follow the
+nearest block that could be judged.
 """
 
 from __future__ import annotations
@@ -37,6 +38,13 @@ LEFT_OUT_NAMES = frozenset(
     "notices paywall popup promo promoted recommended related replies search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that may stand beside those in a name without changing what it marks:
+#: "related-posts" is left out, "related-work" and "with-sidebar" are not.
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box button buttons container count form global inner items left link links list main mobile "
+    "outer page panel post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
+_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: These mark a page's header, but the head of an article inside an article.
 HEADER_NAMES = frozenset(["header", "masthead"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +61,20 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
     in_article: bool
+    doubtful: bool  # in an article inside an element that is left out by its name
+
+
+class _State(NamedTuple):
+    out: bool = False
+    by_name: bool = False  # left out for names only
+    in_article: bool = False
+    doubtful: bool = False
+
+
+def _marks(value: str, names: frozenset[str]) -> bool:
+    """Whether one class, id or role says what ``names`` say, as a whole."""
+    words = {w.lower() for w in _NAME_BREAK.split(value) if w and not w.isdigit()}
+    return bool(words & names) and words <= names | LEFT_OUT_NAMES | NEUTRAL_NAMES
 
 
 class _Reader(HTMLParser):
@@ -61,18 +83,18 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, bool]] = []  # tag, left out, in an article
+        self._open: list[tuple[str, _State]] = []
         self._text: list[str] = []
         self._linked = 0
         self._link = False
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _state(self) -> _State:
+        return self._open[-1][1] if self._open else _State()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append(Block(text, self._linked, self._state()[1]))
+            self.blocks.append(Block(text, self._linked, self._state().in_article, self._state().doubtful))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,23 +106,25 @@ class _Reader(HTMLParser):
             self._link = True
         if tag in _VOID or not (tag in BLOCK_TAGS or tag in LEFT_OUT_TAGS) or tag == "p":
             return
-        out, article = self._state()
+        out, by_name, article, doubtful = self._state()
         given = dict(attrs)
         if tag in ("article", "main"):
             article = True
+            if out and by_name:
+                out, by_name, doubtful = False, False, True
         elif tag not in ("html", "body"):
-            names = {
-                w.lower()
-                for key in ("class", "id", "role")
-                for part in (given.get(key) or "").split()
-                for w in _NAME_BREAK.split(part)
-            }
-            header = not article and (tag == "header" or names & HEADER_NAMES)
-            out = out or tag in LEFT_OUT_TAGS or bool(header or names & LEFT_OUT_NAMES)
+            names = [] if tag in _HEADINGS else [x for k in ("class", "id", "role") for x in (given.get(k) or "").split()]
+            header = not article and (tag == "header" or any(_marks(x, HEADER_NAMES) for x in names))
+            named = header or any(_marks(x, LEFT_OUT_NAMES) for x in names)
+            by_tag = tag in LEFT_OUT_TAGS
+            by_name = by_name and not by_tag if out else named and not by_tag
+            out = out or by_tag or named
         hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style") or "")
         if tag == "article" and {"comment", "comments", "reply"} & set((given.get("class") or "").lower().split()):
-            out = True
-        self._open.append((tag, out or bool(hidden), article))
+            hidden = True
+        if hidden:
+            out, by_name = True, False
+        self._open.append((tag, _State(out, by_name, article, doubtful)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash ends void elements only
@@ -116,7 +140,7 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if not self._state().out:
             self._text.append(data)
             if self._link:
                 self._linked += len(data.strip())
@@ -126,32 +150,36 @@ class _Reader(HTMLParser):
         self._end_block()
 
 
-def _first_verdict(block: Block, has_article: bool) -> bool | None:
+def _first_verdict(block: Block) -> bool | None:
     """True for article text, False for anything else, None if it can't be told."""
-    if has_article and not block.in_article:
-        return False
     if len(block.text) < SHORT_CHARS:
         return None
     if block.linked > MOST_LINKED * len(block.text):
-        return None if block.in_article else False
+        return False
     words = block.text.lower().split()
     common = sum(w.strip(".,;:!?'\"()") in _FUNCTION_WORDS for w in words)
-    return True if block.in_article or common >= LEAST_FUNCTION_WORDS * len(words) else None
+    return True if common >= LEAST_FUNCTION_WORDS * len(words) else None
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as blocks joined by an empty line; "" if none.
 
     Character references are decoded, and white space inside a block becomes
-    one space. If the page marks an article, only blocks in it count. Blocks
+    one space. If the page marks an article, its text is all blocks in it. An
+    article inside an element whose name speaks against it, such as a list of
+    comments, counts only if no other one has a long block. Elsewhere, blocks
     without a verdict of their own take that of the nearest block with one,
     article text if two are equally near, and count as text if there is none.
     """
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    has_article = any(b.in_article for b in reader.blocks)
-    first = [_first_verdict(b, has_article) for b in reader.blocks]
+    article = [b for b in reader.blocks if b.in_article]
+    if article:
+        sure = [b for b in article if not b.doubtful]
+        chosen = sure if any(len(b.text) >= SHORT_CHARS for b in sure) else article
+        return "\n\n".join(b.text for b in chosen)
+    first = [_first_verdict(b) for b in reader.blocks]
     # Distance and verdict of the nearest judged block before, then after.
     near: list[tuple[float, bool]] = [(float("inf"), True)] * len(first)
     for order in (range(len(first)), range(len(first) - 1, -1, -1)):
