@@ -51,8 +51,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs, NEAR_PERCENT).filter("not kept"))
+    """Keep one document of each group of near copies, and one row of those
+    that repeat its ``doc_id`` and text."""
+    groups = near_duplicates(docs, NEAR_PERCENT).filter("doc_id is not null").groupBy("doc_id")
+    found = groups.agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("not kept or n > 1")
+    found = written(found, "repeats")
+    repeated = docs.join(found.filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _without(docs, found).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

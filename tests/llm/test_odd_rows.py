@@ -113,3 +113,13 @@ def test_copies_leave_no_remnants_of_short_lines(spark, tmp_path):
     rows = [(i, f"a title\n{passage}{own}", "en", "a", 0) for i, own in enumerate(["", "", "\nown"])]
     got = corpus_pipeline.drop_shared_lines(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path)).collect()
     assert {r.doc_id: r.text for r in got} == {0: rows[0][1], 2: "a title\nown"}
+
+
+def test_repeated_rows_shrink_to_one(spark, tmp_path):
+    line = "a line that all the sources share"
+    rows = [(i, f"{line}\nown words of text {i} and no other", "en", f"s{i}", 0) for i in range(12)]
+    docs = spark.createDataFrame(rows + 3 * rows[5:6] + [(None, "no id", "en", "a", 0)] * 2, DOCUMENTS)
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, str(tmp_path))
+    assert cleaned.count() == 17 and cleaned.filter(F.col("text").contains(line)).count() == 1
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, str(tmp_path))
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*range(12), None, None], key=str)
