@@ -263,6 +263,22 @@ def test_longest_url_rule_wins(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_host_words_count_as_a_whole(spark):
+    urls = {
+        **{f"http://{h}.org/a": "allow" for h in ("uploads-x", "downloads-x", "roads-x", "alphabets", "sussex")},
+        "http://casino-win.example.org": "block",
+        "http://casino-win.example.org?a=b": "block",
+        "http://my.online-poker.org:80/a": "block",
+        "http://ads.x.org/": "block",
+        "http://x.org/login": "block",
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()} == dict(enumerate(urls.values()))
+    rule = [url_filter.Rule("block", "x.org", "/")]
+    bare = spark.createDataFrame([(1, "http://x.org")], "page_id bigint, url string")
+    assert url_filter.judge_urls(bare, rule).first().verdict == "block"
+
+
 def test_main_text_of_a_page():
     # Made up for the test: a page with most kinds of content that is no article.
     page = """<html><head><title>t</title><style>p{}</style></head><body class="with-sidebar"><header>Site</header>

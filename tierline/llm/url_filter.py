@@ -8,7 +8,8 @@ whole batch of URLs in each numpy call.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,15 +35,19 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-#: Advertising hosts and pages without an article, blocked where no rule fits.
+#: Whole words of host names (between dots and hyphens) that stand for
+#: advertising, gambling, adult content, drug sales or spam. Blocked where no
+#: rule fits.
+BLOCKED_HOST_WORDS = frozenset(
+    "ad ads adserver adservice adserving advert advertising adverts banners doubleclick popads popunder "
+    "bet bets betting bingo blackjack casino casinos gambling jackpot lottery poker roulette slots sportsbook "
+    "adult camgirls erotic escort escorts hentai milf nude nudes porn porno sex sexcam xxx "
+    "cialis levitra pills steroids tramadol viagra xanax "
+    "malware phishing spam spammer warez".split()
+)
+#: Pages without an article, blocked where no rule fits.
 #: ``*`` stands for any characters but a slash, ``**`` for any at all.
 BLOCKED_PATTERNS = (
-    "*casino*/**",
-    "*free-bets*/**",
-    "*cheap-pills*/**",
-    "*spam-*/**",
-    "*adult-*/**",
-    "*ads-*/**",
     "*/login",
     "*/login/**",
     "*/cart",
@@ -144,7 +149,10 @@ def match_patterns(texts: Sequence[bytes], automaton: Automaton) -> np.ndarray:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = RULES, blocked: Sequence[str] = BLOCKED_PATTERNS
+    pages: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    blocked: Sequence[str] = BLOCKED_PATTERNS,
+    host_words: Collection[str] = BLOCKED_HOST_WORDS,
 ) -> DataFrame:
     """Allow or block every page by its URL.
 
@@ -152,23 +160,28 @@ def judge_urls(
     per input row: ``page_id``, ``host`` (after the first ``://``, with A to Z
     lower-cased), ``path`` (without query and fragment), ``rule`` (host and
     path of the longest rule that fits, else null) and ``verdict``: the
-    rule's, else ``block`` if one of the ``blocked`` patterns fits host and
-    path, else ``allow``. Of equally long rules the first counts. A null URL
-    and one without ``://`` have an empty host and path, which no rule fits.
+    rule's, else ``block`` if the host has one of the ``host_words`` or one of
+    the ``blocked`` patterns fits host and path, else ``allow``. Of equally
+    long rules the first counts. After a host, no path is the path ``/``. A
+    null URL and one without ``://`` have an empty host and path, which no rule fits.
     """
     ranked = sorted(rules, key=lambda r: -len(r.host + r.path))
     patterns = [p for r in ranked for p in (f"{r.host}{r.path}**", f"*.{r.host}{r.path}**")] + list(blocked)
 
+    unwanted = frozenset(host_words)
+
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compile_patterns(patterns)
         names = pa.array([r.host + r.path for r in ranked] + [None], pa.string())
         verdicts = pa.array([r.verdict for r in ranked] + ["allow", "block"], pa.string())
         for batch in batches:
-            texts = [(h + p).encode() for h, p in zip(*(batch.column(c).to_pylist() for c in ("host", "path")))]
+            hosts, paths = (batch.column(c).to_pylist() for c in ("host", "path"))
+            texts = [(h + (p or "/" if h else p)).encode() for h, p in zip(hosts, paths)]
+            bad_host = np.array([not unwanted.isdisjoint(re.split(r"[^a-z0-9]+", h)) for h in hosts], bool)
             fits = match_patterns(texts, automaton)
             by_rule = fits[:, : 2 * len(ranked)].reshape(len(texts), -1, 2).any(2)
             by_rule = np.column_stack([by_rule, np.ones(len(texts), bool)]).argmax(1)
-            verdict = by_rule + ((by_rule == len(ranked)) & fits[:, 2 * len(ranked) :].any(1))
+            verdict = by_rule + ((by_rule == len(ranked)) & (bad_host | fits[:, 2 * len(ranked) :].any(1)))
             columns = [*batch.columns, names.take(pa.array(by_rule)), verdicts.take(pa.array(verdict))]
             yield pa.record_batch(columns, names=["page_id", "host", "path", "rule", "verdict"])
 
