@@ -20,6 +20,8 @@ TABLES = [
     "shoppers",
     "purchases",
     "order_feed",
+    "signups",
+    "partner_orders",
     "accounts",
     "account_orders",
     "departments",

@@ -1,6 +1,7 @@
 """Relational operators: top-k, top row per group, profiles and ranks."""
 
 from tierline.operators.cleaning import cast_columns, cast_rejects, standardize_text
+from tierline.operators.graph import components
 from tierline.operators.ranking import (
     approx_quantiles,
     attach_by_value,
@@ -31,6 +32,7 @@ __all__ = [
     "cleaning_impact",
     "cleaning_impact_from",
     "complete_rows",
+    "components",
     "drop_nulls",
     "exact_quantiles",
     "input_profile",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierline import functions as tf
 from tierline.plans.order_feed import FEED_TYPED_CTES_SQL, ORDER_COLUMNS, accepted_lines, type_lines
 from tierline.session import new_run_folder
-from tierline.sources import read_input, write_parquet
+from tierline.sources import read_input, write_parquet, written
 
 VALUES = [c for c in ORDER_COLUMNS if c != "order_id"]
 
@@ -43,6 +44,39 @@ def order_history_job(spark: SparkSession, feed: DataFrame, out_path: str) -> Da
     return spark.read.schema(history.schema).parquet(out_path)
 
 
+def value_at_month_ends(history: DataFrame) -> DataFrame:
+    """Orders and their value per status at the end of each month, as known then.
+
+    A version enters the sums in the month it became valid and leaves them in
+    the month it was replaced, so versions are reduced to one change per month
+    and status. Only those changes, a few per month, are carried on to all
+    later months.
+    """
+    def change(at: str, sign: int) -> Column:
+        return F.struct(
+            F.trunc(at, "month").alias("month"),
+            "status",
+            F.lit(sign).cast("bigint").alias("order_count"),
+            tf.money_total(F.lit(sign) * F.col("total_amount")).alias("total_amount"),
+        )
+
+    sums = [F.sum("order_count").alias("order_count"), tf.money_total(F.sum("total_amount")).alias("total_amount")]
+    moves = history.select(F.inline(F.array(change("valid_from", 1), change("valid_to", -1))))
+    monthly = written(moves.filter("month is not null").groupBy("month", "status").agg(*sums), "month-changes")
+    last = monthly.select(F.max("month")).scalar()
+    later = F.transform(F.sequence(F.col("month"), last, F.expr("interval 1 month")), F.last_day)
+    return (
+        monthly.withColumn("month_end", F.explode(later))
+        .groupBy("month_end", "status")
+        .agg(*sums)
+        .filter("order_count > 0")
+    )
+
+
+def run_orders_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_at_month_ends(run_order_change_history(spark, data_dir))
+
+
 def run_order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_input(spark, data_dir, "order_feed")
     return order_history_job(spark, feed, new_run_folder(spark, "order-history"))
@@ -64,3 +98,16 @@ SELECT order_id, customer_id, order_date, status, total_amount, arrived_at AS va
        lead(arrived_at) OVER w AS valid_to, lead(arrived_at) OVER w IS NULL AS is_current
 FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY arrived_at)
 """
+
+ORDERS_AS_KNOWN_ON_SQL = f"""
+WITH history AS ({ORDER_CHANGE_HISTORY_SQL}),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(valid_from)), max(valid_from), INTERVAL 1 MONTH)) AS month
+  FROM history
+)
+SELECT last_day(month) AS month_end, status, count(*) AS order_count,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
+FROM months JOIN history ON valid_from < month + INTERVAL 1 MONTH
+  AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)
+GROUP BY month, status
+"""

@@ -29,7 +29,7 @@ from tierline.operators import (
     top_row_per_group,
 )
 from tierline.session import new_run_folder
-from tierline.sources import read_input, save_table, write_parquet
+from tierline.sources import read_input, read_inputs, save_table, write_parquet, written
 
 ORDER_REPORT_TABLE = "customer_order_report"
 # Repeat buyers have more than this many complete orders.
@@ -53,6 +53,60 @@ def spend_by_customer(purchases: DataFrame) -> DataFrame:
     )
 
 
+def rolling_sales(daily: DataFrame) -> DataFrame:
+    """Sales of each calendar day, and of the last 7 and 28 days up to it.
+
+    ``daily`` has one row per order date (see :func:`daily_sales`). Every day
+    adds its sales to the 28 days from itself on, so days are never gathered
+    in one task, and days without orders appear too.
+    """
+    daily = written(daily, "daily-sales")
+    first, last = daily.select(F.min("order_date")).scalar(), daily.select(F.max("order_date")).scalar()
+    sales = daily.select(
+        "total_sales", "order_date", F.explode(F.sequence(F.lit(0), F.lit(27))).alias("days_ago")
+    ).withColumn("order_date", F.date_add("order_date", F.col("days_ago")))
+    calendar = daily.filter(F.col("order_date") == first).select(
+        F.lit(0).alias("total_sales"), F.explode(F.sequence(first, last)).alias("order_date"), F.lit(0).alias("days_ago")
+    )
+
+    def within(days: int):
+        recent = F.when(F.col("days_ago") < days, F.col("total_sales")).otherwise(0)
+        return tf.money_total(F.sum(recent))
+
+    return (
+        sales.unionByName(calendar)
+        .filter(F.col("order_date") <= last)
+        .groupBy("order_date")
+        .agg(within(1).alias("total_sales"), within(7).alias("sales_7d"), within(28).alias("sales_28d"))
+    )
+
+
+def revenue_subtotals(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Orders and revenue per city, per state and in all; ``level`` names which.
+
+    A null city or state is a value of its own. Orders are reduced to their
+    customer and then to the city before the subtotals are formed.
+    """
+    customers = shoppers.select("customer_id", "state", "city").distinct()
+    orders = purchases.select("order_id", "customer_id", "total_amount").distinct()
+    cities = (
+        spend_by_customer(orders.filter("customer_id is not null"))
+        .join(customers, "customer_id")
+        .groupBy("state", "city")
+        .agg(F.sum("order_count").alias("order_count"), F.sum("total_spend").alias("total_spend"))
+    )
+    level = F.element_at(F.array(F.lit("city"), F.lit("state"), F.lit("all"), F.lit("all")), F.grouping_id().cast("int") + 1)
+    return (
+        cities.rollup("state", "city")
+        .agg(
+            level.alias("level"),
+            F.sum("order_count").alias("order_count"),
+            tf.money_total(F.sum("total_spend")).alias("total_revenue"),
+        )
+        .select("level", "state", "city", "order_count", "total_revenue")
+    )
+
+
 def report_from_totals(shoppers: DataFrame, totals: DataFrame) -> DataFrame:
     """Per-customer totals joined to kept customers: the customer order report."""
     return totals.join(shoppers, "customer_id", "inner").select(
@@ -246,6 +300,14 @@ def run_standardize_shopper_text(spark: SparkSession, data_dir: str) -> DataFram
     return standardize_shoppers(read_input(spark, data_dir, "shoppers"))
 
 
+def run_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rolling_sales(daily_sales(kept(read_input(spark, data_dir, "purchases"))))
+
+
+def run_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_subtotals(*read_inputs(spark, data_dir, "shoppers", "purchases"))
+
+
 def run_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_sales(kept(read_input(spark, data_dir, "purchases")))
 
@@ -375,6 +437,23 @@ SELECT order_date, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_sales
 FROM kept_purchases GROUP BY order_date ORDER BY order_date
 """
 
+ROLLING_SALES_SQL = RETAIL_KEPT_CTES_SQL + """,
+daily AS (SELECT order_date, sum(total_amount) AS sales FROM kept_purchases GROUP BY order_date),
+days AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+filled AS (SELECT day AS order_date, coalesce(sales, 0) AS sales FROM days LEFT JOIN daily ON day = order_date)
+SELECT order_date, CAST(sales AS DECIMAL(38,2)) AS total_sales,
+  CAST(sum(sales) OVER (ORDER BY order_date ROWS 6 PRECEDING) AS DECIMAL(38,2)) AS sales_7d,
+  CAST(sum(sales) OVER (ORDER BY order_date ROWS 27 PRECEDING) AS DECIMAL(38,2)) AS sales_28d
+FROM filled
+"""
+
+REVENUE_SUBTOTALS_SQL = """
+SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       state, city, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_revenue
+FROM (SELECT DISTINCT * FROM purchases) JOIN (SELECT DISTINCT * FROM shoppers) USING (customer_id)
+GROUP BY ROLLUP (state, city)
+"""
+
 REVENUE_BY_CITY_STATE_SQL = RETAIL_KEPT_CTES_SQL + """
 SELECT s.city, s.state, CAST(sum(p.total_amount) AS DECIMAL(38,2)) AS total_revenue
 FROM kept_purchases p JOIN kept_shoppers s ON p.customer_id = s.customer_id

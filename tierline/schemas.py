@@ -30,6 +30,14 @@ SHOPPERS = _struct(
     ("zip_code", T.StringType()),
 )
 
+# Registrations typed in by hand.
+SIGNUPS = T.StructType(
+    [T.StructField("signup_id", T.LongType()), T.StructField("signed_up_on", T.DateType()), *SHOPPERS.fields[1:]]
+)
+
+# Order records of partner shops, one JSON object each.
+PARTNER_ORDERS = _struct(("record_id", T.LongType()), ("landed_on", T.DateType()), ("record", T.StringType()))
+
 # Retail orders.
 PURCHASES = _struct(
     ("order_id", T.LongType()),
@@ -120,6 +128,8 @@ TABLES: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
     "purchases": PURCHASES,
     "order_feed": ORDER_FEED,
+    "signups": SIGNUPS,
+    "partner_orders": PARTNER_ORDERS,
     "accounts": ACCOUNTS,
     "account_orders": ACCOUNT_ORDERS,
     "departments": DEPARTMENTS,

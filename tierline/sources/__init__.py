@@ -19,7 +19,7 @@ from tierline.sources.sinks import (
     write_csv,
     write_parquet,
 )
-from tierline.sources.tables import read_input, read_inputs, table_path
+from tierline.sources.tables import read_input, read_inputs, table_path, written
 
 __all__ = [
     "csv_path_query",
@@ -40,4 +40,5 @@ __all__ = [
     "write_by_month",
     "write_csv",
     "write_parquet",
+    "written",
 ]
