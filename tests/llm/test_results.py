@@ -27,7 +27,7 @@ from tierline.llm import (
     toxicity,
     url_filter,
 )
-from tierline.llm.components import components
+from tierline.operators import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -26,10 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.components import components
-from tierline.llm.tables import written
+from tierline.operators import components
 from tierline.llm.words import grams, mix, slices, words
-from tierline.sources import read_input
+from tierline.sources import read_input, written
 
 SHINGLE_WORDS = 5
 VALUES = 288
