@@ -64,10 +64,10 @@ def value_at_month_ends(history: DataFrame) -> DataFrame:
     moves = history.select(F.inline(F.array(change("valid_from", 1), change("valid_to", -1))))
     monthly = written(moves.filter("month is not null").groupBy("month", "status").agg(*sums), "month-changes")
     last = monthly.select(F.max("month")).scalar()
-    later = F.transform(F.sequence(F.col("month"), last, F.expr("interval 1 month")), F.last_day)
+    later = F.sequence(F.col("month"), last, F.expr("interval 1 month"))
     return (
-        monthly.withColumn("month_end", F.explode(later))
-        .groupBy("month_end", "status")
+        monthly.withColumn("month", F.explode(later))
+        .groupBy(F.last_day("month").alias("month_end"), "status")
         .agg(*sums)
         .filter("order_count > 0")
     )
