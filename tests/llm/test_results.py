@@ -365,3 +365,28 @@ def test_scores_do_not_depend_on_the_batch():
     alone = [toxicity.score(model, pa.array([t], pa.large_string()))[0] for t in texts]
     assert together == pytest.approx(alone, abs=1e-5)
     assert together[3] > 0.7 > 0.3 > together[2]
+
+
+@pytest.mark.parametrize("changed_words", [2, 3])
+def test_compared_pairs_follow_the_number_of_near_copies(spark, monkeypatch, changed_words):
+    """Four times the copies need about four times the comparisons, not sixteen."""
+    compared = []
+    confirm = near_dedup._confirmed
+
+    def counted(pairs, sets, percent):
+        compared[-1] += pairs.distinct().count()
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    source = random.Random(3)
+    base = made_up_text(source, 200)
+    for copies in (60, 240):
+        rows = []
+        for i in range(copies):
+            copy = list(base)
+            for at in source.sample(range(200), changed_words):
+                copy[at] = f"edit{source.random()}"
+            rows.append((i, " ".join(copy)))
+        compared.append(0)
+        near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).count()
+    assert compared[1] < 8 * compared[0]

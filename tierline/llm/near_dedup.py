@@ -5,25 +5,27 @@ yields two signature values, the smallest and the largest hash of the set,
 so a signature of 288 values takes 144 passes over the shingles. Texts that
 agree in all values of one band are compared on their full sets. With 36
 bands of eight values, a pair at a threshold of 0.85 shares no band once in
-1.7 million; with 48 bands of six, one at 0.8 once in 2 million.
+94,000; with 48 bands of six, one at 0.8 once in 2 million.
 
 Texts with equal sets are one node from the start. The others are compared
 in two steps, neither of which writes out all pairs of a band:
 
-1. Everyone in a band is compared with its smallest document. This links
-   large families after one comparison per member.
-2. Members of one band that are still in different components are compared
-   if their signatures agree in enough values.
+1. Everyone in a band is compared with its pivot, the member that shares most
+   bands with others. This links large families after one comparison a member.
+2. If members of a pivot stay apart, each is described by its changes: the
+   shingles it lacks of the pivot's and those it has besides. Two linked texts
+   that are not both close to the pivot share many changes, so at least one of
+   their rarest. Only texts that share such a change are compared. Copies that
+   were edited independently share few, so they hardly ever meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import components
@@ -34,23 +36,13 @@ SHINGLE_WORDS = 5
 VALUES = 288
 
 
-class Banding(NamedTuple):
-    """How signatures are compared for thresholds from ``percent`` on.
-
-    A pair at 85 percent disagrees in 40 of 288 values on average, with a
-    standard deviation of 6, one at 80 percent in 54, with one of 6.6; either
-    exceeds ``most_different`` once in 200,000.
-    """
-
-    percent: int
-    band_values: int
-    most_different: int
-
-
-BANDINGS = (Banding(85, 8, 67), Banding(80, 6, 84))
+#: Values in a band, by the lowest percentage that the bands are made for.
+BAND_VALUES = {85: 8, 80: 6}
+#: Bits in which sets are told apart without comparing them, 64 to a number.
+PARITY_BITS = 1024
 
 _SIGNATURE = (
-    "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, digits array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, parity array<bigint>"
 )
 
 
@@ -85,9 +77,11 @@ def _signatures(band_values: int) -> Callable:
                 bands = np.zeros((len(sets), VALUES // band_values), np.uint64)
                 for k in range(VALUES):
                     bands[:, k // band_values] = mix(bands[:, k // band_values] + values[k] + np.uint64(k))
-                digits = np.zeros((len(sets), VALUES // 16), np.uint64)
-                for k in range(VALUES):
-                    digits[:, k // 16] |= (values[k] & np.uint32(15)).astype(np.uint64) << np.uint64(4 * (k % 16))
+                bits = np.repeat(np.arange(len(sets)) * PARITY_BITS, size)
+                if len(full):
+                    bits += (mix(joined) % np.uint64(PARITY_BITS)).astype(np.int64)
+                odd = (np.bincount(bits, minlength=len(sets) * PARITY_BITS) & 1).astype(bool)
+                parity = np.packbits(odd).view(np.uint64).reshape(len(sets), -1)
                 yield pa.record_batch(
                     [
                         ids.slice(at, len(sets)),
@@ -97,10 +91,10 @@ def _signatures(band_values: int) -> Callable:
                             pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(
                                 pa.list_(pa.int64())
                             )
-                            for x in (bands, digits)
+                            for x in (bands, parity)
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "digits"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"],
                 )
 
     return sign
@@ -117,14 +111,9 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by ``percent`` of their union."""
     pairs = written(pairs.select("a", "b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(
-        docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>"),
-        "shingles",
-    )
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -134,16 +123,67 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _different_values() -> Column:
-    """In how many signature values the rows ``x`` and ``y`` differ, from four
-    bits of each value (sixteen to a bigint)."""
-    total = F.lit(0)
-    for i in range(VALUES // 16):
-        bits = F.col("x.digits")[i].bitwiseXOR(F.col("y.digits")[i])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """``pivot, doc_id`` of every document that shares a band with a pivot."""
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = written(members.join(shared, "band"), "members")
+    central = members.groupBy("doc_id").agg(F.sum("n").alias("near"))
+    pivots = members.join(central, "doc_id").groupBy("band").agg(
+        F.max(F.struct("near", (-F.col("doc_id")).alias("id"))).alias("best")
+    )
+    pivots = pivots.select("band", (-F.col("best.id")).alias("pivot"))
+    return written(members.join(pivots, "band").filter("doc_id != pivot").select("pivot", "doc_id").distinct(), "around")
+
+
+def _likely_links(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``apart`` (``pivot, doc_id, component, parity``) that may be linked across components.
+
+    Sets of ``m`` and ``n`` shingles are linked if they differ in no more than
+    ``most * (m + n)``. Two members that differ from their pivot in ``x <= y``
+    changes then share at least half of ``x + y`` less that number. So the
+    rarest change they share is among the first of either, in order of rarity.
+    """
+    most = (100 - percent) / (100 + percent)
+    of_pivot = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("of_pivot"))
+    changes = apart.join(sets, "doc_id").join(of_pivot, "pivot").select(
+        "pivot",
+        "doc_id",
+        "component",
+        "parity",
+        F.size("shingles").alias("n"),
+        F.concat(F.array_except("shingles", "of_pivot"), F.array_except("of_pivot", "shingles")).alias("changes"),
+    )
+    changes = written(changes, "changes")
+    each = changes.select("pivot", "doc_id", F.explode("changes").alias("change"))
+    common = each.groupBy("pivot", "change").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    common = each.join(common, ["pivot", "change"]).groupBy("pivot", "doc_id")
+    common = common.agg(F.sort_array(F.collect_list(F.struct("times", "change"))).alias("common"))
+    # Changes of one document alone come first and can't be shared.
+    rank = (F.size("changes") - F.size("common") + F.col("at") + 1).alias("rank")
+    ranked = changes.join(common, ["pivot", "doc_id"]).select(
+        "*", F.size("changes").alias("n_changes"), F.posexplode("common").alias("at", "shared")
+    )
+    ranked = ranked.select("pivot", "doc_id", "component", "parity", "n", "n_changes", "shared.change", rank)
+    # A linked text is at most this much larger.
+    ranked = written(ranked.filter(F.col("rank") <= most * F.col("n") * (1 + 100 / percent) + 1), "rare-changes")
+    differ = most * (F.col("x.n") + F.col("y.n"))
+    odd_bits = sum(
+        (F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0)
+    )
+    return (
+        ranked.alias("x")
+        .join(
+            ranked.alias("y"),
+            (F.col("x.pivot") == F.col("y.pivot"))
+            & (F.col("x.change") == F.col("y.change"))
+            & (F.struct("x.n_changes", "x.doc_id") < F.struct("y.n_changes", "y.doc_id"))
+            & (F.col("x.component") != F.col("y.component"))
+            & (2 * F.col("x.rank") - 2 <= F.col("x.n_changes") - F.col("y.n_changes") + differ)
+            & (2 * F.col("y.rank") - 2 <= F.col("y.n_changes") - F.col("x.n_changes") + differ)
+            & (odd_bits <= differ),
+        )
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    )
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -158,49 +198,31 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     ``doc_id`` has no component and is kept. ``percent`` may not be below 80,
     which the bands are made for.
     """
-    banding = next((b for b in BANDINGS if percent >= b.percent), None)
-    if not banding:
+    band_values = next((n for least, n in BAND_VALUES.items() if percent >= least), None)
+    if not band_values:
         raise ValueError("the bands find pairs of 80 percent and more")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signatures = written(docs.mapInArrow(_signatures(banding.band_values), _SIGNATURE), "signatures")
+    signatures = written(docs.mapInArrow(_signatures(band_values), _SIGNATURE), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
     filled = signatures.filter("n_shingles > 0 and doc_id is not null")
     classes = written(filled.groupBy(*same_set).agg(F.min("doc_id").alias("head")), "classes")
     heads = filled.join(classes.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     # The position of a band is part of its hash, so equal values are equal bands.
-    members = heads.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = written(shared.filter("low < high").select("band", "low"), "bands")
-    members = written(members.join(shared, "band"), "members")
-    to_lowest = members.filter("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
-    links = written(_confirmed(to_lowest, docs, percent), "links")
-
-    groups = components(links)
-    grouped = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.filter("low < high").select("band")
-    apart = written(
-        grouped.join(mixed, "band", "left_semi").join(heads.select("doc_id", "n_shingles", "bands", "digits"), "doc_id"),
-        "apart",
-    )
-    first_shared_band = F.element_at(F.array_intersect("x.bands", "y.bands"), 1)
-    likely = (
-        apart.alias("x")
-        .join(
-            apart.alias("y"),
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.doc_id") < F.col("y.doc_id"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (_different_values() <= banding.most_different)
-            & (first_shared_band == F.col("x.band")),
-        )
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    around = _around_pivots(heads.select("doc_id", F.explode("bands").alias("band")))
+    wanted = around.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
+    sets = written(sets, "shingles")
+    links = written(_confirmed(around.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sets, percent), "links")
+
+    groups = written(components(links), "groups")
+    grouped = around.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "pivot", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    groups = components(links.unionByName(_confirmed(likely, docs, percent)))
+    mixed = grouped.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = grouped.join(mixed.filter("low < high"), "pivot", "left_semi").join(heads.select("doc_id", "parity"), "doc_id")
+    across = written(_confirmed(_likely_links(apart, sets, percent), sets, percent), "links")
+    groups = components(links.unionByName(across))
 
     by_class = classes.join(groups, F.col("head") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "head").alias("component")
