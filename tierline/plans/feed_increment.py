@@ -32,7 +32,8 @@ def completed_runs(spark: SparkSession, out_dir: str) -> int:
     return completed.select("number").distinct().count()
 
 
-def _complete(spark: SparkSession, out_dir: str, run: int) -> None:
+def complete_run(spark: SparkSession, out_dir: str, run: int) -> None:
+    """Count run number ``run`` as complete from now on."""
     write_parquet(spark.createDataFrame([(run,)], "number int").coalesce(1), f"{out_dir}/completed/run={run}")
 
 
@@ -70,4 +71,4 @@ def ingest_new_files(spark: SparkSession, feed: DataFrame, out_dir: str) -> None
     write_by_month(accepted_lines(typed), f"{out_dir}/orders/run={run}", "order_date", ["order_id", "file_name", "line_no"])
     write_parquet(quarantined_lines(typed), f"{out_dir}/quarantine/run={run}")
     write_parquet(typed.select("file_name").distinct(), f"{out_dir}/files/run={run}")
-    _complete(spark, out_dir, run)
+    complete_run(spark, out_dir, run)

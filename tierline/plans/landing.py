@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tierline.sources import read_checked_csv_folder, write_parquet
+from tierline.sources import csv_path_query, read_checked_csv_folder, write_parquet
 
 
 def checked_landing_job(
@@ -27,3 +27,10 @@ def checked_landing_job(
     write_parquet(rejected, f"{out_dir}/rejected_files")
     write_parquet(rows, f"{out_dir}/accepted")
     return spark.read.schema(schema).parquet(f"{out_dir}/accepted")
+
+
+def complete_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Records in the customer files at ``path``, and those with an id, both names and an email."""
+    needed = " AND ".join(f"{c} <> ''" for c in ("customer_id", "first_name", "last_name", "email"))
+    counts = f"count(*) AS row_count, count_if({needed}) AS rows_after_cleaning"
+    return csv_path_query(spark, path, counts, header=True)

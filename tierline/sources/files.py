@@ -47,13 +47,15 @@ def register_csv_view(
     return spark.table(name)
 
 
-def csv_path_query(spark: SparkSession, path: str) -> DataFrame:
-    """Query a CSV file by path, as SQL's ``csv.`path``` does.
+def csv_path_query(spark: SparkSession, path: str, columns: str = "*", header: bool = False) -> DataFrame:
+    """Query CSV files by path, as SQL's ``csv.`path``` does; no table is defined.
 
-    There is no header handling: the first line is data and the columns are
-    ``_c0``, ``_c1``, ... as text. Use :func:`register_csv_view` for names.
+    ``columns`` is what the query selects. Without ``header``, first lines are
+    data and the columns are ``_c0``, ``_c1``, ...; all columns are text, and
+    empty values are null.
     """
-    return spark.sql("SELECT * FROM csv.`{}`".format(path.replace("`", "``")))
+    name = path.replace("`", "``")
+    return spark.sql(f"SELECT {columns} FROM csv.`{name}` WITH (header = {str(header).lower()})")
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

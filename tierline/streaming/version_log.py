@@ -60,6 +60,13 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], VERSION)
 
 
+def start_log(orders: DataFrame, log_dir: str) -> None:
+    """Begin a log with ``orders``, which any landing line of the same order replaces."""
+    unknown = {"arrived_at": "timestamp", "file_name": "string", "line_no": "bigint"}
+    rows = orders.select("order_id", *VALUES, *[F.lit(None).cast(kind).alias(c) for c, kind in unknown.items()])
+    latest(rows).write.mode("overwrite").parquet(f"{log_dir}/snapshot/slot=0")
+
+
 def append_batch(lines: DataFrame, batch_id: int, log_dir: str) -> None:
     """Add the valid landing lines of one batch; a repeated batch replaces itself."""
     turn = folds_done(lines.sparkSession, log_dir) % 2
@@ -67,15 +74,26 @@ def append_batch(lines: DataFrame, batch_id: int, log_dir: str) -> None:
     versions.write.mode("overwrite").parquet(f"{log_dir}/batches/turn={turn}/batch={batch_id}")
 
 
+def batch(spark: SparkSession, batch_id: int, log_dir: str) -> DataFrame:
+    """The versions that a batch added since the last fold."""
+    turn = folds_done(spark, log_dir) % 2
+    return _stored(spark, f"{log_dir}/batches/turn={turn}/batch={batch_id}")
+
+
 def snapshot(spark: SparkSession, log_dir: str) -> DataFrame:
     """The orders as of the last fold, with the arrival key of their version."""
     return _stored(spark, f"{log_dir}/snapshot/slot={folds_done(spark, log_dir) % 2}")
 
 
+def all_versions(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The snapshot and the batches since, with several versions of some orders."""
+    turn = folds_done(spark, log_dir) % 2
+    return snapshot(spark, log_dir).unionByName(_stored(spark, f"{log_dir}/batches/turn={turn}"))
+
+
 def current_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     """The latest version of every order in the snapshot and the batches since."""
-    turn = folds_done(spark, log_dir) % 2
-    return latest(snapshot(spark, log_dir).unionByName(_stored(spark, f"{log_dir}/batches/turn={turn}")))
+    return latest(all_versions(spark, log_dir))
 
 
 def fold(spark: SparkSession, log_dir: str) -> None:
