@@ -123,3 +123,14 @@ def test_repeated_rows_shrink_to_one(spark, tmp_path):
     assert cleaned.count() == 17 and cleaned.filter(F.col("text").contains(line)).count() == 1
     kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, str(tmp_path))
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*range(12), None, None], key=str)
+
+
+def test_texts_made_of_lines_of_several_others_stay(spark, tmp_path):
+    """Only a copy of one document goes, however many of its lines are elsewhere."""
+    lines = [f"line number {i} of several" for i in range(8)]
+    shared = " ".join(f"word{i}" for i in range(60))
+    texts = [f"{line}\nown words of text {i}" for i, line in enumerate(lines)] + [shared + "\nmore\r"]
+    mixed = "\n".join([shared, *lines])
+    rows = [(i, text, "en", "a", 0) for i, text in enumerate([*texts, mixed, mixed, f"{shared}\r\nmore"])]
+    got = corpus_pipeline.drop_shared_lines(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in got if r.doc_id > 8} == {9: "\n".join(lines)}

@@ -263,20 +263,28 @@ def test_longest_url_rule_wins(spark):
     assert got == dict(enumerate(urls.values()))
 
 
-def test_host_words_count_as_a_whole(spark):
+def test_hosts_are_judged_by_patterns(spark):
+    clean = (
+        "uploads-x downloads-x roads-x alphabets sussex specialists abetting adult-education my.adult-learning anti-spam "
+        "bingoal adultery tablets-shop"
+    ).split()
+    bad = "casino-win casinowin my.online-poker ads free-bets.x adult-x bestpornsite xxx".split()
     urls = {
-        **{f"http://{h}.org/a": "allow" for h in ("uploads-x", "downloads-x", "roads-x", "alphabets", "sussex")},
-        "http://casino-win.example.org": "block",
-        "http://casino-win.example.org?a=b": "block",
-        "http://my.online-poker.org:80/a": "block",
-        "http://ads.x.org/": "block",
+        **{f"http://{h}.org/a": "allow" for h in clean},
+        **{f"http://{h}.org{path}": "block" for h in bad for path in ("", "/", "/a/b", "?a=b", ":80/a")},
         "http://x.org/login": "block",
+        "http://adult-education.org/login": "block",
+        "http://x.org/casino/ads.html": "allow",
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()} == dict(enumerate(urls.values()))
+
+
+def test_url_rules_need_their_path(spark):
     rule = [url_filter.Rule("block", "x.org", "/")]
-    bare = spark.createDataFrame([(1, "http://x.org")], "page_id bigint, url string")
-    assert url_filter.judge_urls(bare, rule).first().verdict == "block"
+    pages = spark.createDataFrame([(1, "http://x.org"), (2, "http://x.org/"), (3, "http://x.org?/")], "page_id int, url string")
+    got = {r.page_id: (r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rule).collect()}
+    assert got == {1: ("", None, "allow"), 2: ("/", "x.org/", "block"), 3: ("", None, "allow")}
 
 
 def test_main_text_of_a_page():

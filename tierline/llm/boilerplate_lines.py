@@ -24,8 +24,13 @@ SKETCH_BITS = 8
 MARGIN = 0.3
 
 
+def _stripped(line: Column | str) -> Column:
+    """Without the white space around it, such as the carriage return of another line ending."""
+    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_stripped(line))
 
 
 def _is_long(line: Column) -> Column:
@@ -40,7 +45,7 @@ def document_lines(documents: DataFrame, site: str = "source") -> DataFrame:
     return written(
         documents.filter("doc_id is not null")
         .select("doc_id", named, F.explode(F.split("text", "\n")).alias("line"))
-        .filter(F.trim("line") != "")
+        .filter(_stripped("line") != "")
         .select("doc_id", "site", _line_key(F.col("line")).alias("line"), _is_long(F.col("line")).alias("long")),
         "lines",
     )
@@ -90,9 +95,32 @@ def lines_to_drop(lines: DataFrame, sites: int = SITES) -> DataFrame:
     )
 
 
+def whole_copies(lines: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """``doc_id`` of those ``doc_ids`` all of whose lines stand in one earlier document.
+
+    That is the document in which the newest of these lines first appeared, or
+    one with exactly the same lines. A text put together from several others is
+    no copy. Takes ``document_lines``.
+    """
+    lines = lines.select("doc_id", "line").distinct()
+    first = lines.groupBy("line").agg(F.min("doc_id").alias("first_doc"))
+    asked = written(lines.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi"), "asked-lines")
+    newest = asked.join(first, "line").groupBy("doc_id").agg(
+        F.max("first_doc").alias("other"), F.count(F.lit(1)).alias("n")
+    )
+    same_lines = ["n", "sum_a", "sum_b"]
+    sums = [F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("sum_a"), F.bit_xor(F.xxhash64("line")).alias("sum_b")]
+    alike = written(asked.groupBy("doc_id").agg(*sums), "line-sums")
+    equal = alike.join(alike.groupBy(*same_lines).agg(F.min("doc_id").alias("other")), same_lines)
+    asked = asked.join(newest.filter("other < doc_id"), "doc_id")
+    held = asked.join(lines.withColumnRenamed("doc_id", "other"), ["other", "line"]).groupBy("doc_id", "n")
+    contained = held.agg(F.count(F.lit(1)).alias("found")).filter("found = n").select("doc_id")
+    return contained.unionByName(equal.filter("other < doc_id").select("doc_id")).distinct()
+
+
 def remaining_lines(text: Column, drop: Column) -> Column:
     """The lines of a text, as an array, without those in ``drop``."""
-    return F.filter(F.split(text, "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains(drop, _line_key(x)))
+    return F.filter(F.split(text, "\n"), lambda x: (_stripped(x) == "") | ~F.array_contains(drop, _line_key(x)))
 
 
 def remove_shared_lines(documents: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
@@ -102,7 +130,7 @@ def remove_shared_lines(documents: DataFrame, site: str = "source", sites: int =
     than 50 words that a second document has, on whatever site.
 
     Takes ``doc_id``, ``text`` and the column that names the site (null and
-    empty count as one site). Lines are compared without the spaces around
+    empty count as one site). Lines are compared without the white space around
     them; blank lines stay. The document with the smallest ``doc_id`` keeps
     its copy, so nothing is lost from the corpus as a whole. Returns one row
     per input row: ``doc_id``, ``text`` and ``removed_lines``. Texts without

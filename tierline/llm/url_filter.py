@@ -8,8 +8,7 @@ whole batch of URLs in each numpy call.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from tierline.sources import read_input
 
 
 class Rule(NamedTuple):
-    """A verdict on a host with all its subdomains, for paths that start with ``path``."""
+    """A verdict on a host with all its subdomains, for paths that start with ``path`` (``/`` and more)."""
 
     verdict: str
     host: str
@@ -35,15 +34,40 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-#: Whole words of host names (between dots and hyphens) that stand for
-#: advertising, gambling, adult content, drug sales or spam. Blocked where no
-#: rule fits.
-BLOCKED_HOST_WORDS = frozenset(
-    "ad ads adserver adservice adserving advert advertising adverts banners doubleclick popads popunder "
-    "bet bets betting bingo blackjack casino casinos gambling jackpot lottery poker roulette slots sportsbook "
-    "adult camgirls erotic escort escorts hentai milf nude nudes porn porno sex sexcam xxx "
-    "cialis levitra pills steroids tramadol viagra xanax "
-    "malware phishing spam spammer warez".split()
+
+
+def _with_word(word: str) -> list[str]:
+    """Patterns of URLs whose host has ``word`` between dots, hyphens or its ends."""
+    return [f"{before}{word}{after}*/**" for before in ("", "*.", "*-") for after in ".-"]
+
+
+#: Hosts of advertising, gambling, adult content, drug sales and spam, blocked
+#: where no rule fits. The first names are telling inside other words too.
+BLOCKED_HOSTS = tuple(
+    f"*{part}*/**"
+    for part in (
+        "adserver doubleclick popunder casino gambling sportsbook blackjack roulette jackpot "
+        "porn hentai camgirl sexcam viagra tramadol xanax warez"
+    ).split()
+) + tuple(
+    pattern
+    for word in (
+        "ad ads advert advertising adverts banners bet bets betting bingo lottery poker slots "
+        "adult erotic escort escorts nude nudes sex xxx cialis levitra pills steroids malware phishing spam spammer"
+    ).split()
+    for pattern in _with_word(word)
+)
+#: Hosts that only talk about such things.
+ALLOWED_HOSTS = (
+    "*adult-education*/**",
+    "*adult-learning*/**",
+    "*adult-literacy*/**",
+    "*anti-malware*/**",
+    "*anti-phishing*/**",
+    "*anti-spam*/**",
+    "*no-spam*/**",
+    "*sex-education*/**",
+    "*stop-spam*/**",
 )
 #: Pages without an article, blocked where no rule fits.
 #: ``*`` stands for any characters but a slash, ``**`` for any at all.
@@ -152,36 +176,38 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = RULES,
     blocked: Sequence[str] = BLOCKED_PATTERNS,
-    host_words: Collection[str] = BLOCKED_HOST_WORDS,
+    blocked_hosts: Sequence[str] = BLOCKED_HOSTS,
+    allowed_hosts: Sequence[str] = ALLOWED_HOSTS,
 ) -> DataFrame:
     """Allow or block every page by its URL.
 
     Takes ``page_id`` and ``url``; other columns are ignored. Returns one row
     per input row: ``page_id``, ``host`` (after the first ``://``, with A to Z
     lower-cased), ``path`` (without query and fragment), ``rule`` (host and
-    path of the longest rule that fits, else null) and ``verdict``: the
-    rule's, else ``block`` if the host has one of the ``host_words`` or one of
-    the ``blocked`` patterns fits host and path, else ``allow``. Of equally
-    long rules the first counts. After a host, no path is the path ``/``. A
-    null URL and one without ``://`` have an empty host and path, which no rule fits.
+    path of the longest rule that fits, else null) and ``verdict``. That is the
+    rule's, else ``block`` if host and path fit one of the ``blocked``
+    patterns, or one of ``blocked_hosts`` and none of ``allowed_hosts``, else
+    ``allow``. Of equally long rules the first counts. For the patterns, but
+    not for the rules, a missing path is ``/``. A null URL and one without
+    ``://`` have an empty host and path, which nothing fits.
     """
     ranked = sorted(rules, key=lambda r: -len(r.host + r.path))
-    patterns = [p for r in ranked for p in (f"{r.host}{r.path}**", f"*.{r.host}{r.path}**")] + list(blocked)
-
-    unwanted = frozenset(host_words)
+    of_rules = [p for r in ranked for p in (f"{r.host}{r.path}**", f"*.{r.host}{r.path}**")]
+    groups = [of_rules, blocked, blocked_hosts, allowed_hosts]
+    ends = np.cumsum([len(g) for g in groups])[:-1]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = compile_patterns(patterns)
+        automaton = compile_patterns([p for g in groups for p in g])
         names = pa.array([r.host + r.path for r in ranked] + [None], pa.string())
         verdicts = pa.array([r.verdict for r in ranked] + ["allow", "block"], pa.string())
         for batch in batches:
             hosts, paths = (batch.column(c).to_pylist() for c in ("host", "path"))
-            texts = [(h + (p or "/" if h else p)).encode() for h, p in zip(hosts, paths)]
-            bad_host = np.array([not unwanted.isdisjoint(re.split(r"[^a-z0-9]+", h)) for h in hosts], bool)
-            fits = match_patterns(texts, automaton)
-            by_rule = fits[:, : 2 * len(ranked)].reshape(len(texts), -1, 2).any(2)
-            by_rule = np.column_stack([by_rule, np.ones(len(texts), bool)]).argmax(1)
-            verdict = by_rule + ((by_rule == len(ranked)) & (bad_host | fits[:, 2 * len(ranked) :].any(1)))
+            fits = match_patterns([(h + (p or "/" if h else p)).encode() for h, p in zip(hosts, paths)], automaton)
+            by_rule, page, bad_host, good_host = np.split(fits, ends, axis=1)
+            by_rule = by_rule.reshape(len(hosts), -1, 2).any(2) & np.array([bool(p) for p in paths], bool)[:, None]
+            by_rule = np.column_stack([by_rule, np.ones(len(hosts), bool)]).argmax(1)
+            unwanted = page.any(1) | (bad_host.any(1) & ~good_host.any(1))
+            verdict = by_rule + ((by_rule == len(ranked)) & unwanted)
             columns = [*batch.columns, names.take(pa.array(by_rule)), verdicts.take(pa.array(verdict))]
             yield pa.record_batch(columns, names=["page_id", "host", "path", "rule", "verdict"])
 
