@@ -2,7 +2,11 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all documents that the
 stage before it kept, and returns their columns. Between stages the documents
-are written and read again, so a failed run can resume at a stage.
+are written and read again, so a lost executor costs only work of its stage. A
+new run starts from the first stage.
+
+A stage that removes documents leaves out no row without a ``doc_id``, and null
+or empty texts stay unless the stage says otherwise. No documents give none.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.boilerplate_lines import document_lines, lines_to_drop, remaining_lines
+from tierline.llm.boilerplate_lines import document_lines, lines_to_drop, remaining_lines, whole_copies
 from tierline.llm.decontamination import find_leaks
 from tierline.llm.near_dedup import near_duplicates
 from tierline.llm.quality_rules import judge_quality
@@ -28,17 +32,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, those without text among them."""
     return _without(docs, judge_quality(docs).filter("not kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that many sources share and repeated passages. If every
-    line of a changed document stands in an earlier one, all of it goes."""
+    """Take out lines that many sources share and repeated passages. A document
+    goes only if nothing is left of it or one earlier document has all its lines."""
     lines = document_lines(docs)
     drops = written(lines_to_drop(lines).withColumnRenamed("drop", "_drop"), "lines-to-drop")
-    first = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    joined = _without(docs, drops.join(first, "doc_id", "left_anti")).join(drops, "doc_id", "left")
+    joined = _without(docs, whole_copies(lines, drops)).join(drops, "doc_id", "left")
     changed = F.col("_drop").isNotNull() & F.col("text").isNotNull()
     text = F.when(changed, F.array_join(remaining_lines(F.col("text"), F.col("_drop")), "\n")).otherwise(F.col("text"))
     return (
@@ -60,12 +63,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Without items, all stay."""
     return _without(docs, find_leaks(docs, read_input(spark, data_dir, "benchmark")))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out documents until each source has its share."""
+    """Repeat or thin out documents until each source has its share; null is a source of its own."""
     return mix_sources(docs)
 
 
