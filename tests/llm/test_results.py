@@ -317,6 +317,28 @@ def test_articles_are_whole_whatever_surrounds_them():
         assert html_text.main_text(page).split("\n\n") == want
 
 
+def test_badly_marked_up_pages():
+    text = "The house and the garden are in the middle of the town and it is good to be there for a day."
+    links = "".join(f'<li><a href="{i}">Other text {i}</a></li>' for i in range(4))
+    for page, want in {
+        f"<form><div>Find <input></div><article><h1>Title</h1><p>{text}</p></article></form>": ["Title", text],
+        f"<form><div>Find <input></div><div><p>{text}</p></div></form>": [text],
+        f"<article><p><svg/>{text}</p><p>End</p></article>": [text, "End"],
+        f"<aside>See also<article><p>{text}</p><p>End</p></article>": [text, "End"],
+        f"<article><h1>Title</h1><aside>Note<p>{text}</p><p>End</p></article>": ["Title", "Note", text, "End"],
+        f'<article><p>{text}</p><p class="advert">Buy <b>this</b><p>End</p></article>': [text, "End"],
+        f'<article><p>{text}</p><ol class="commentlist"><li>{text} Yes!</li></ol><p>End</p></article>': [text, "End"],
+        f"<article><h1><a href=x>Title</a></h1><p>{text}</p><p>By X</p><p>End</p><ul>{links}</ul></article>": ["Title", text, "By X", "End"],
+    }.items():
+        assert html_text.main_text(page).split("\n\n") == want, page
+
+
+def test_long_and_deep_pages():
+    text = "The house and the garden are in the middle of the town. " * 40_000
+    assert html_text.main_text(f"<article><p>{text}</p></article>") == text.strip()
+    assert html_text.main_text("<div>" * 20_000 + text) == text.strip()
+
+
 def test_short_blocks_follow_the_nearest_judged_block():
     long_text = "The house and the garden are in the middle of the town and it is good to be there for a day."
     links = '<p><a href="x">' + "many links to other pages of this and that " * 3 + "</a></p>"

@@ -2,10 +2,10 @@
 
 A page is cut into blocks (paragraphs, headings, list items, table rows).
 Blocks in menus, forms, adverts, reader comments and the like are left out
-by their markup. If the page marks an article, the rest of it is the text.
-Otherwise blocks are judged twice: first by length, share of linked text and
-share of function words; then blocks that are too short to judge follow the
-nearest block that could be judged.
+by their markup, if the page marks an article also those outside it. The rest
+is judged twice: first by length, share of linked text and share of function
+words; then blocks that are too short to judge follow the nearest block that
+could be judged.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot "
     "thead tr ul".split()
 )
-#: Elements whose content is never part of an article.
-LEFT_OUT_TAGS = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form head iframe math menu nav noscript object "
-    "script select style svg template textarea title video".split()
+#: Elements whose content is never text of the page.
+HIDDEN_TAGS = frozenset(
+    "audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split()
 )
+#: Elements beside an article. They may hold the article if a page is badly
+#: marked up, and one that is never closed says nothing about what follows.
+SURROUNDING_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
 #: Words in ``class``, ``id`` or ``role`` that mark such content.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
     "notices paywall popup promo promoted recommended related replies search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe toolbar widget widgets".split()
@@ -60,15 +62,18 @@ LEAST_FUNCTION_WORDS = 0.08
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
-    in_article: bool
-    doubtful: bool  # in an article inside an element that is left out by its name
+    item: bool  # of a list
+    state: _State
 
 
 class _State(NamedTuple):
-    out: bool = False
-    by_name: bool = False  # left out for names only
+    """What the open elements say about the text in them."""
+
+    hidden: bool = False
+    beside: tuple[int, ...] = ()  # elements that are left out if they are closed, by number
+    in_form: bool = False
     in_article: bool = False
-    doubtful: bool = False
+    doubtful: bool = False  # an article inside an element that is left out
 
 
 def _marks(value: str, names: frozenset[str]) -> bool:
@@ -82,52 +87,61 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, _State]] = []
+        self._found: list[Block] = []
+        self._open: list[tuple[str, int, _State]] = []
+        self._elements = 0
+        self._closed: set[int] = set()
         self._text: list[str] = []
         self._linked = 0
         self._link = False
+        self._item = False
+        self._left_out = False  # the paragraph at hand
 
     def _state(self) -> _State:
-        return self._open[-1][1] if self._open else _State()
+        return self._open[-1][2] if self._open else _State()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append(Block(text, self._linked, self._state().in_article, self._state().doubtful))
-        self._text, self._linked = [], 0
+            self._found.append(Block(text, self._linked, self._item, self._state()))
+        self._text, self._linked, self._item, self._left_out = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
+            self._item = tag == "li"
         elif tag in ("br", "td", "th"):
             self._text.append(" ")
         if tag == "a":
             self._link = True
-        if tag in _VOID or not (tag in BLOCK_TAGS or tag in LEFT_OUT_TAGS) or tag == "p":
+        if tag in _VOID or not (tag in BLOCK_TAGS or tag in HIDDEN_TAGS):
+            return
+        given, state = dict(attrs), self._state()
+        classes = [] if tag in _HEADINGS else [x for k in ("class", "id", "role") for x in (given.get(k) or "").split()]
+        named = any(_marks(x, LEFT_OUT_NAMES) for x in classes)
+        hidden = tag in HIDDEN_TAGS or "hidden" in given or re.search(r"display\s*:\s*none", given.get("style") or "")
+        if tag == "p":
+            # Often not closed, so it ends with the next block.
+            self._left_out = bool(hidden or named)
             return
-        out, by_name, article, doubtful = self._state()
-        given = dict(attrs)
+        self._elements += 1
         if tag in ("article", "main"):
-            article = True
-            if out and by_name:
-                out, by_name, doubtful = False, False, True
+            reply = tag == "article" and {"comment", "comments", "reply"} & {x.lower() for x in classes}
+            hidden = hidden or reply
+            state = state._replace(
+                in_article=True, in_form=False, beside=(), doubtful=state.doubtful or state.in_form or bool(state.beside)
+            )
         elif tag not in ("html", "body"):
-            names = [] if tag in _HEADINGS else [x for k in ("class", "id", "role") for x in (given.get(k) or "").split()]
-            header = not article and (tag == "header" or any(_marks(x, HEADER_NAMES) for x in names))
-            named = header or any(_marks(x, LEFT_OUT_NAMES) for x in names)
-            by_tag = tag in LEFT_OUT_TAGS
-            by_name = by_name and not by_tag if out else named and not by_tag
-            out = out or by_tag or named
-        hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style") or "")
-        if tag == "article" and {"comment", "comments", "reply"} & set((given.get("class") or "").lower().split()):
-            hidden = True
-        if hidden:
-            out, by_name = True, False
-        self._open.append((tag, _State(out, by_name, article, doubtful)))
+            header = not state.in_article and (tag == "header" or any(_marks(x, HEADER_NAMES) for x in classes))
+            if tag in SURROUNDING_TAGS or named or header:
+                state = state._replace(beside=(*state.beside, self._elements))
+            state = state._replace(in_form=state.in_form or tag == "form")
+        self._open.append((tag, self._elements, state._replace(hidden=state.hidden or bool(hidden))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash ends void elements only
+        # Elsewhere, a slash at the end of a tag means nothing.
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -136,18 +150,27 @@ class _Reader(HTMLParser):
             self._link = False
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i][0] == tag:
+                self._closed.add(self._open[i][1])
                 del self._open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state().out:
+        if not self._left_out and not self._state().hidden:
             self._text.append(data)
             if self._link:
                 self._linked += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
+    def blocks(self) -> list[Block]:
+        """The blocks that markup does not leave out."""
+        self.close()
         self._end_block()
+        return [
+            b
+            for b in self._found
+            if self._closed.isdisjoint(b.state.beside)
+            and not (b.state.in_form and len(b.text) < SHORT_CHARS)
+            and not (b.item and b.linked >= len(b.text.replace(" ", "")))
+        ]
 
 
 def _first_verdict(block: Block) -> bool | None:
@@ -165,21 +188,21 @@ def main_text(html: str | None) -> str:
     """The article of a page as blocks joined by an empty line; "" if none.
 
     Character references are decoded, and white space inside a block becomes
-    one space. If the page marks an article, its text is all blocks in it. An
-    article inside an element whose name speaks against it, such as a list of
-    comments, counts only if no other one has a long block. Elsewhere, blocks
-    without a verdict of their own take that of the nearest block with one,
-    article text if two are equally near, and count as text if there is none.
+    one space. If the page marks an article, only blocks in it are judged. An
+    article inside an element that speaks against it, such as a sidebar or a
+    list of comments, counts only if no other one has a long block. List items
+    that are nothing but a link are left out, and so are short blocks in forms.
+    Blocks without a verdict of their own take that of the nearest block with
+    one, article text if two are equally near, and count as text if there is none.
     """
     reader = _Reader()
     reader.feed(html or "")
-    reader.close()
-    article = [b for b in reader.blocks if b.in_article]
+    blocks = reader.blocks()
+    article = [b for b in blocks if b.state.in_article]
     if article:
-        sure = [b for b in article if not b.doubtful]
-        chosen = sure if any(len(b.text) >= SHORT_CHARS for b in sure) else article
-        return "\n\n".join(b.text for b in chosen)
-    first = [_first_verdict(b) for b in reader.blocks]
+        sure = [b for b in article if not b.state.doubtful]
+        blocks = sure if any(len(b.text) >= SHORT_CHARS for b in sure) else article
+    first = [_first_verdict(b) for b in blocks]
     # Distance and verdict of the nearest judged block before, then after.
     near: list[tuple[float, bool]] = [(float("inf"), True)] * len(first)
     for order in (range(len(first)), range(len(first) - 1, -1, -1)):
@@ -189,7 +212,7 @@ def main_text(html: str | None) -> str:
                 last = i
             elif last is not None and (abs(i - last), not first[last]) < (near[i][0], not near[i][1]):
                 near[i] = (abs(i - last), first[last])
-    return "\n\n".join(b.text for b, v, n in zip(reader.blocks, first, near) if (n[1] if v is None else v))
+    return "\n\n".join(b.text for b, v, n in zip(blocks, first, near) if (n[1] if v is None else v))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
