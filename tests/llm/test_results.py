@@ -420,3 +420,57 @@ def test_compared_pairs_follow_the_number_of_near_copies(spark, monkeypatch, cha
         compared.append(0)
         near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).count()
     assert compared[1] < 8 * compared[0]
+
+
+def plain_summary(model, text: str) -> np.ndarray:
+    """What a text's windows say, from one window after the other."""
+    row = {int(h): i + 1 for i, h in enumerate(model.features)}
+    vectors = []
+    for word in WORD.findall(text):
+        found = toxicity.words(pa.array([word], pa.large_string()))
+        rows = {row.get(int(h[0]), 0) for h in toxicity._feature_hashes(found)} - {0}
+        vectors.append(model.vectors[0] + sum(model.vectors[r] for r in rows))
+    plain = model.vectors[0][None, None].repeat(toxicity.WINDOW, 1)
+    lowest = gated_network.forward(model.network, plain, np.ones(plain.shape[:2], bool))[0][0]
+    logits, at = [], 0
+    while at == 0 or at + toxicity.WINDOW - toxicity.STRIDE < len(vectors):
+        window = np.array(vectors[at : at + toxicity.WINDOW], np.float32)[None]
+        # A window without a telling word counts as a full one of plain words.
+        same = (window == model.vectors[0]).all()
+        logits.append(lowest if same else gated_network.forward(model.network, window, np.ones(window.shape[:2], bool))[0][0])
+        at += toxicity.STRIDE
+    top = sorted(logits)[::-1]
+    top = [top[0], top[1] if len(top) > 1 else top[0]]
+    mean = np.mean([1 / (1 + np.exp(-float(x))) for x in logits])
+    return np.array([*np.clip(np.maximum(top, lowest), -12, 12), 10 * mean, 1])
+
+
+def toy_model():
+    """Fitted to sentences made up for the test."""
+    source = random.Random(4)
+    texts = [" ".join(made_up_text(source, 60)) for _ in range(80)]
+    rude = [t + " you rotten potato" if i % 4 == 0 else t for i, t in enumerate(texts)]
+    return toxicity.fit(rude, [i % 4 == 0 for i in range(80)], 0.25), source
+
+
+def test_window_scores_equal_a_plain_loop():
+    model, source = toy_model()
+    texts = [" ".join(source.choices(["rotten", "potato", "you", *made_up_text(source, 40)], k=n)) for n in (1, 20, 32, 33, 49, 300)]
+    scores = toxicity.score(model, pa.array(texts, pa.large_string()))
+    assert scores == pytest.approx([1 / (1 + np.exp(-plain_summary(model, t) @ model.final)) for t in texts], abs=1e-5)
+
+
+def test_unseen_spellings_raise_the_score():
+    model, source = toy_model()
+    text = " ".join(made_up_text(source, 60))
+    plain, exact, other = toxicity.score(model, pa.array([text, text + " rotten", text + " rottenest"], pa.large_string()))
+    assert plain < 0.3 and other > plain + 0.2 and exact > 0.7
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_few_labels_still_tell_toxic_texts(spark, folder):
+    docs, labels = (spark.read.parquet(f"{data_dir(folder)}/{t}.parquet") for t in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels)).filter("held_out").join(labels, "doc_id")
+    mean = {r.toxic: r.score for r in scored.groupBy("toxic").agg(F.avg("score").alias("score")).collect()}
+    assert mean[1] > 0.3 + mean[0]
+    assert scored.filter("predicted = 1 and toxic = 1").count() > scored.filter("predicted = 1 and toxic = 0").count()

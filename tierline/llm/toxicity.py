@@ -28,14 +28,17 @@ WINDOW, STRIDE = 32, 16
 #: of them longer than ``LONGEST_SAMPLE`` characters.
 SAMPLE_PER_CLASS = 2000
 LONGEST_SAMPLE = 50_000
-#: Informative words and word parts: at most this many, each in at least
-#: ``FEWEST_TEXTS`` sample texts, and this many standard errors from chance.
+#: Informative words and word parts: at most this many, each this many standard
+#: errors from chance. One must occur in a thirtieth as many sample texts as are
+#: toxic, and in two texts at least, or eight if there are enough.
 FEATURES = 1024
-FEWEST_TEXTS = 8
-LEAST_EVIDENCE = 4.0
+SHARE_OF_TOXIC, FEWEST_TEXTS = 1 / 30, (2, 8)
+LEAST_EVIDENCE = 3.9
 PART_BYTES = range(3, 10)
 INPUTS, HIDDEN = 12, 12
-EPOCHS = 14
+#: Passes over the sample, and more of them if they have fewer steps together.
+EPOCHS, FEWEST_STEPS = 14, 24
+BATCH = 128
 PREDICTED_FROM = 0.7
 
 
@@ -154,6 +157,7 @@ def _choose_features(found: Words, label: np.ndarray) -> np.ndarray:
     of_text = np.repeat(np.arange(len(label)), np.diff(found.first)).astype(np.uint64)
     hashes, score = [], []
     base = label.mean()
+    fewest = np.clip(label.sum() * SHARE_OF_TOXIC, *FEWEST_TEXTS)
     for by_word in _feature_hashes(found):
         # Each text counts once for a feature.
         order = np.lexsort((of_text, by_word))
@@ -166,7 +170,7 @@ def _choose_features(found: Words, label: np.ndarray) -> np.ndarray:
         n = np.diff(np.append(first, len(value)))
         toxic = np.add.reduceat(label[text.astype(np.int64)], first)
         evidence = np.abs(toxic - n * base) / np.sqrt(n * base * (1 - base) + 1e-9)
-        good = (n >= FEWEST_TEXTS) & (evidence >= LEAST_EVIDENCE)
+        good = (n >= fewest) & (evidence >= LEAST_EVIDENCE)
         hashes.append(value[first][good])
         score.append(evidence[good])
     if not hashes:
@@ -180,8 +184,9 @@ def fit(texts: list[str], toxic: list[bool], share: float, seed: int = 3) -> Mod
 
     A label belongs to a whole text, so in each pass a toxic text teaches by
     its window with the highest logit, a clean one by that and by a random
-    one. ``share`` is the share of toxic texts among all, which the final
-    weights allow for if the sample is balanced otherwise.
+    one. Where clean texts have few telling words, windows of plain words join
+    in. ``share`` is the share of toxic texts among all, which the final weights
+    allow for if the sample is balanced otherwise.
     """
     column = pa.array(texts, pa.large_string())
     found = words(column)
@@ -193,19 +198,25 @@ def fit(texts: list[str], toxic: list[bool], share: float, seed: int = 3) -> Mod
     network = new_weights(INPUTS, HIDDEN)
     trained = {"vectors": vectors, **network}
     adam = Adam(trained, 0.01)
-    for _ in range(EPOCHS if len(seen.text) else 0):
+    # The last one stands for all windows of plain words.
+    kinds = np.vstack([seen.kind, np.zeros((1, WINDOW), np.int64)])
+    reals = np.vstack([seen.real, np.ones((1, WINDOW), bool)])
+    labels = np.append(label[seen.text], 0)
+    steps = max(1, 2 * len(np.unique(seen.text)) // BATCH)
+    for _ in range(max(EPOCHS, FEWEST_STEPS // steps) if len(seen.text) else 0):
         logits = _window_logits(vectors, network, seen)
         order = np.lexsort((-logits, seen.text))
         top = order[np.flatnonzero(np.concatenate([[True], np.diff(seen.text[order]) > 0]))]
         clean = np.flatnonzero(label[seen.text] == 0)
-        chosen = np.concatenate([top, random.choice(clean, min(len(clean), len(top)), replace=False)])
+        plain = np.full(1 + max(0, len(top) - len(clean)), len(labels) - 1)
+        chosen = np.concatenate([top, random.choice(clean, min(len(clean), len(top)), replace=False), plain])
         random.shuffle(chosen)
-        for at in range(0, len(chosen), 128):
-            some = chosen[at : at + 128]
-            kind, real = seen.kind[some], seen.real[some]
+        for at in range(0, len(chosen), BATCH):
+            some = chosen[at : at + BATCH]
+            kind, real = kinds[some], reals[some]
             x = _inputs(vectors, kind, seen.word_rows)
             logit, kept = forward(network, x, real)
-            slope = ((1 / (1 + np.exp(-logit)) - label[seen.text[some]]) / len(some)).astype(np.float32)
+            slope = ((1 / (1 + np.exp(-logit)) - labels[some]) / len(some)).astype(np.float32)
             slopes, d_x = gradients(network, x, real, kept, slope)
             rows = seen.word_rows[kind]
             d_vectors = np.zeros_like(vectors)
