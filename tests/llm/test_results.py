@@ -474,3 +474,24 @@ def test_few_labels_still_tell_toxic_texts(spark, folder):
     mean = {r.toxic: r.score for r in scored.groupBy("toxic").agg(F.avg("score").alias("score")).collect()}
     assert mean[1] > 0.3 + mean[0]
     assert scored.filter("predicted = 1 and toxic = 1").count() > scored.filter("predicted = 1 and toxic = 0").count()
+
+
+def test_long_parts_are_counted_like_short_ones():
+    source = random.Random(6)
+    pieces = {p: -source.random() * len(p) - 1 for p in ["a", "b", "c", "ab", "abc", "ca", "bcab", "\u2581", "\u2581a"]}
+    for length in (1, 5, 300, 3000):
+        part = "\u2581" + "".join(source.choices("abcd\u00e9", k=length))
+        trie = token_counts.TokenTrie(pieces)
+        alone = trie._count_alone(part)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(token_counts, "LONGEST_SHARED", 10_000)
+            assert trie.count(part) == alone
+
+
+def test_a_document_that_lists_a_benchmark(spark):
+    source = random.Random(7)
+    items = [" ".join(made_up_text(source, source.choice([5, 40, 150]))) for _ in range(300)] + ["Two  words"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = [(1, "\n".join(items)), (2, " two\nWords "), (3, "two words more"), (4, ""), (5, None)]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in got) == [(1, i, 1.0) for i in range(300)] + [(2, 300, 1.0)]

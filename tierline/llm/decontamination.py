@@ -28,6 +28,8 @@ SEED_WORDS = 3
 PIECE_WORDS = 64
 #: Words taken on each side of a seed: a piece and half as many added words.
 REACH = 96
+#: Words over which the seeds of one passage may spread.
+SPREAD = 384
 #: Bits of the seed map: 8 MB.
 MAP_BITS = 1 << 26
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -147,8 +149,10 @@ def _passages(spark: SparkSession, bits: np.ndarray) -> Callable:
                 hit = np.flatnonzero(_in_map(hashes, shared.value))
                 row = np.searchsorted(first, hit, "right") - 1
                 place = hit - first[row]
-                # Seeds further apart than twice the reach are in passages of their own.
-                apart = np.flatnonzero((np.diff(row) != 0) | (np.diff(place) > 2 * REACH)) + 1
+                # Seeds further apart than twice the reach are in passages of their own. So are those
+                # of the next stretch, or a document with many items would be aligned whole with each.
+                new = (np.diff(row) != 0) | (np.diff(place) > 2 * REACH) | (np.diff(place // SPREAD) != 0)
+                apart = np.flatnonzero(new) + 1
                 rows = []
                 for group in np.split(np.arange(len(hit)), apart) if len(hit) else []:
                     i = row[group[0]]
@@ -218,6 +222,16 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _whole_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that consist of an item too short for a seed."""
+    gap = r"[\x20\x09-\x0D]"
+    short = F.col("text").rlike(rf"^{gap}*[^\x20\x09-\x0D]+({gap}+[^\x20\x09-\x0D]+)?{gap}*$")
+    same = F.array_compact(F.transform(F.split("text", f"{gap}+"), lambda w: F.when(w != "", w)))
+    docs, items = (t.filter(short).select(t.columns[0], same.alias("all_words")) for t in (docs, items))
+    last = (F.size("all_words") - 1).cast("bigint")
+    return docs.join(items, "all_words").select("doc_id", "item_id", F.lit(1.0).alias("score"), last.alias("last_word"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy of one.
 
@@ -226,8 +240,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     and item found in it: ``doc_id``, ``item_id``, ``score`` (share of the
     best possible alignment score, ``least_score`` to 1) and ``last_word``
     (index of the document's word where the copy ends). Words are compared
-    in lower case. Items of fewer than three words have no seed and
-    are not searched for; rows without an id, null and empty texts match
+    in lower case. Items of fewer than three words are found only where
+    they are the whole text; rows without an id, null and empty texts match
     nothing. Of several copies or pieces the best one counts.
     """
     spark = documents.sparkSession
@@ -286,6 +300,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     best = F.max(F.struct("score", "last_word")).alias("best")
     return (
         scores.filter(F.col("score") >= least_score)
+        .unionByName(_whole_texts(docs, items))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.score", "best.last_word")

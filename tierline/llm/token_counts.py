@@ -47,6 +47,10 @@ def load_pieces(path: str | None = None) -> dict[str, float]:
     }
 
 
+#: Longer parts, such as texts without spaces, are counted outside the trie.
+LONGEST_SHARED = 256
+
+
 class TokenTrie:
     """Best segmentation of every beginning of the parts seen so far."""
 
@@ -65,6 +69,8 @@ class TokenTrie:
     def count(self, part: str) -> int:
         """Number of tokens of one part."""
         known = self.counts.get(part)
+        if known is None and len(part) > LONGEST_SHARED:
+            return self._count_alone(part)
         if known is None:
             path = [0]
             for end, character in enumerate(part, 1):
@@ -88,6 +94,22 @@ class TokenTrie:
         self.score.append(best)
         self.tokens.append(tokens)
 
+    def _count_alone(self, part: str) -> int:
+        """Like ``count``, but nothing is kept except the positions that a piece can reach back to."""
+        reached = [(0.0, 0)]
+        for end, character in enumerate(part, 1):
+            best, tokens = -math.inf, 0
+            for start, (score, count) in enumerate(reached, end - len(reached)):
+                likelihood = self.pieces.get(part[start:end])
+                if likelihood is not None and score + likelihood > best:
+                    best, tokens = score + likelihood, count + 1
+            if character not in self.pieces and reached[-1][0] + self.unknown > best:
+                best, tokens = reached[-1][0] + self.unknown, reached[-1][1] + len(character.encode())
+            reached.append((best, tokens))
+            if len(reached) > self.longest:
+                del reached[0]
+        return reached[-1][1]
+
     def count_text(self, text: str | None) -> int:
         """Number of tokens of a text. It starts as if after a space."""
         if not text:
