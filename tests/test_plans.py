@@ -95,6 +95,15 @@ def test_top_row_per_group_is_an_aggregate(spark):
     assert "Window" not in text and "partial_max(" in text
 
 
+def test_retail_reports_shuffle_only_what_they_need(spark):
+    """Every column is read to find incomplete rows, but few are sent around."""
+    df = retail.run_revenue_by_state(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    shuffled = " ".join(line for line in text.splitlines() if "Exchange" in line or "HashAggregate" in line)
+    assert "zip_code" in text and "order_date" in text
+    assert not any(c in shuffled for c in ("zip_code", "address", "email", "status", "order_date"))
+
+
 def test_filters_reach_the_scan(spark):
     df = workforce.run_hire_year_payroll(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()

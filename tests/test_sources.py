@@ -145,3 +145,22 @@ def test_labelled_rows_pad_missing_columns(spark, customers):
     both = labelled_rows({"all": customers.select("customer_id", "city"), "ids": ids}, "source")
     rows = sorted((r.source, r.customer_id, r.city) for r in both.collect())
     assert rows == [("all", 1, "Wenor"), ("all", 2, None), ("ids", 1, None), ("ids", 2, None)]
+
+
+def test_saved_table_moves_without_a_gap(spark, scratch_dir, monkeypatch):
+    name, rows = "moved_table", spark.range(3)
+    src.save_table(rows, name, scratch_dir)
+    statements = []
+    real = type(spark).sql
+
+    def noted(self, text, *args, **more):
+        statements.append(text.split()[0])
+        return real(self, text, *args, **more)
+
+    monkeypatch.setattr(type(spark), "sql", noted)
+    # A query over the table itself may replace it.
+    assert src.save_table(spark.table(name).filter("id > 0"), name, scratch_dir).count() == 2
+    assert "DROP" not in statements and spark.table(name).count() == 2
+    other = src.save_table(spark.range(2).selectExpr("id", "id AS more"), name, scratch_dir)
+    assert "DROP" in statements and other.columns == ["id", "more"]
+    spark.sql(f"DROP TABLE {name}")

@@ -36,9 +36,22 @@ ORDER_REPORT_TABLE = "customer_order_report"
 MORE_THAN = 2
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Complete rows only, identical repeats once."""
-    return drop_nulls(df).distinct()
+#: What the reports need of customers and orders, each with its key.
+CONTACT_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state"]
+PLACE_COLUMNS = ["customer_id", "city", "state"]
+ORDER_COLUMNS = ["order_id", "customer_id", "total_amount"]
+DAY_COLUMNS = ["order_id", "order_date", "total_amount"]
+
+
+def kept(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Complete rows only, identical repeats once.
+
+    All columns are checked for nulls, but only ``columns`` are shuffled to
+    find repeats. The table's key must be among them, and rows that share it
+    must be copies.
+    """
+    complete = drop_nulls(df)
+    return (complete.select(*columns) if columns else complete).distinct()
 
 
 def spend_by_customer(purchases: DataFrame) -> DataFrame:
@@ -239,8 +252,8 @@ def retail_order_etl(
     profile = spark.read.parquet(f"{out_dir}/input_profile")
     write_parquet(null_profile_from(profile), f"{out_dir}/null_profile")
     write_parquet(cleaning_impact_from(profile), f"{out_dir}/cleaning_impact")
-    write_parquet(kept(shoppers), f"{out_dir}/kept_shoppers")
-    write_parquet(kept(purchases), f"{out_dir}/kept_purchases")
+    write_parquet(kept(shoppers, CONTACT_COLUMNS), f"{out_dir}/kept_shoppers")
+    write_parquet(kept(purchases, [*ORDER_COLUMNS, "order_date"]), f"{out_dir}/kept_purchases")
     k_shoppers = spark.read.parquet(f"{out_dir}/kept_shoppers")
     k_purchases = spark.read.parquet(f"{out_dir}/kept_purchases")
     # The purchases are aggregated per customer once; the city, repeat-buyer
@@ -268,9 +281,11 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "shoppers"), read_input(spark, data_dir, "purchases")
 
 
-def _kept(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _kept(
+    spark: SparkSession, data_dir: str, of_customers: list[str] = CONTACT_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
     shoppers, purchases = _raw(spark, data_dir)
-    return kept(shoppers), kept(purchases)
+    return kept(shoppers, of_customers), kept(purchases, ORDER_COLUMNS)
 
 
 def run_dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +316,7 @@ def run_standardize_shopper_text(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_sales(daily_sales(kept(read_input(spark, data_dir, "purchases"))))
+    return rolling_sales(daily_sales(kept(read_input(spark, data_dir, "purchases"), DAY_COLUMNS)))
 
 
 def run_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,15 +324,15 @@ def run_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_sales(kept(read_input(spark, data_dir, "purchases")))
+    return daily_sales(kept(read_input(spark, data_dir, "purchases"), DAY_COLUMNS))
 
 
 def run_revenue_by_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_city_state(*_kept(spark, data_dir))
+    return revenue_by_city_state(*_kept(spark, data_dir, PLACE_COLUMNS))
 
 
 def run_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_state(revenue_by_city_state(*_kept(spark, data_dir)))
+    return revenue_by_state(revenue_by_city_state(*_kept(spark, data_dir, PLACE_COLUMNS)))
 
 
 def run_repeat_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +340,7 @@ def run_repeat_customer_details(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_repeat_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_customer_count(kept(read_input(spark, data_dir, "purchases")))
+    return repeat_customer_count(kept(read_input(spark, data_dir, "purchases"), ORDER_COLUMNS))
 
 
 def run_top_customer_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

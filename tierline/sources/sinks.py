@@ -19,6 +19,15 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _fits(spark: SparkSession, name: str, df: DataFrame, fmt: str) -> bool:
+    """Whether the table ``name`` exists, without partitions, and has the columns of ``df`` in ``fmt``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    same = [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]
+    return same and about.get("Provider") == fmt and "# Partition Information" not in about
+
+
 def save_table(
     df: DataFrame,
     name: str,
@@ -31,14 +40,20 @@ def save_table(
     The table is external: ``path`` must be reachable by every executor. Each
     save writes a new folder below it, and the table moves there only once
     all files are written. A failed write therefore leaves the earlier table
-    as it was, and a table can be replaced by a query over itself. Folders of
-    earlier saves stay until the owner of ``path`` removes them.
+    as it was, and a table can be replaced by a query over itself. If columns
+    and format stay the same and there are no partitions, the name moves in one
+    step and readers find either table; otherwise it is created anew. Folders
+    of earlier saves stay until the owner of ``path`` removes them.
     """
     folder = f"{path}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by or []).format(fmt).save(folder)
     spark = df.sparkSession
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if not partition_by and _fits(spark, name, df, fmt):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION {sql_text(folder)}")
     if partition_by:
