@@ -5,6 +5,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tierline.sources import read_input
+from tierline.llm import vector_dedup
 from tierline.llm.vector_dedup import Links, cover_tree, near_duplicate_vectors, run_near_duplicate_vectors
 
 SCHEMA = "vec_id bigint, embedding array<double>, component string"
@@ -60,6 +61,20 @@ def test_equals_all_pairs(spark, block_rows):
     assert results(spark, rows, block_rows=block_rows) == by_all_pairs(rows)
 
 
+def test_no_block_is_shuffled_for_each_pair(spark, monkeypatch):
+    plans, write = {}, vector_dedup.written
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(vector_dedup, "written", kept)
+    rows = families(3)
+    assert results(spark, rows, block_rows=40) == by_all_pairs(rows)
+    _, compared = plans["vector-links"].split("InArrow", 1)
+    assert "Exchange" not in compared
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]),

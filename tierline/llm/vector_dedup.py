@@ -9,9 +9,11 @@ close copies are counted in balls, not in pairs.
 
 Every vector is placed next to the closest one of a bounded sample, and
 neighbours form blocks of bounded size, each with a tree of its own. Pairs of
-blocks that may hold links are compared in parallel tasks. The more the vectors
-cluster, the more pairs of blocks fall away. Among vectors without any clusters
-every block meets every other, so the work grows with the square of their number.
+blocks that may hold links are compared in parallel tasks. These read the stored
+blocks again instead of shuffling one copy for each pair, so that disk use grows
+with the vectors and not with the pairs. The more the vectors cluster, the more
+pairs of blocks fall away. Among vectors without any clusters every block meets
+every other, so the work grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -183,17 +185,28 @@ class Links:
 
 # ----------------------------------------------------------------- on Spark
 
-_BALLS = "first array<bigint>, size array<bigint>, radius array<double>, part array<bigint>, parts array<bigint>"
-_BLOCK = f"block int, spots array<bigint>, ids array<bigint>, x array<double>, {_BALLS}"
+_BALLS = "first array<int>, size array<int>, radius array<double>, part array<int>, parts array<int>"
+#: ``x`` holds the vectors as they were given, one after the other. ``n_links`` and
+#: ``linked_to`` are about links within the block; ``groups`` has ``linked_to`` as places.
+_BLOCK = (
+    "block int, centre array<double>, ids array<bigint>, n_links array<int>, groups array<int>, "
+    f"linked_to array<bigint>, {_BALLS}"
+)
+#: A vector's links with one other block, or two linked ids ``a`` and ``b``.
+_FOUND = "block int, place int, n_links bigint, a bigint, b bigint"
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array, wide: int) -> np.ndarray:
-    """Lists of numbers as unit vectors; shorter ones end in zeros."""
+def _filled(column: pa.ChunkedArray | pa.Array, wide: int) -> np.ndarray:
+    """Lists of numbers as rows of a matrix; shorter ones end in zeros."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     length = lists.value_lengths().to_numpy()
     x = np.zeros((len(lists), wide))
     x[np.arange(wide) < length[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
-    x /= np.abs(x).max(axis=1, initial=0, keepdims=True)
+    return x
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x / np.abs(x).max(axis=1, initial=0, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
@@ -201,7 +214,7 @@ def _closest(centres: np.ndarray) -> Callable:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                cell = (_matrix(batch.column("x"), centres.shape[1]) @ centres.T).argmax(axis=1)
+                cell = (_unit(_filled(batch.column("x"), centres.shape[1])) @ centres.T).argmax(axis=1)
                 yield batch.append_column("cell", pa.array(cell.astype(np.int32)))
 
     return place
@@ -220,40 +233,69 @@ def _packed(sizes: dict[int, int], rows: int) -> list[tuple[int, int, int]]:
     return blocks
 
 
-def _grown(wide: int) -> Callable:
+def _grown(wide: int, least: float) -> Callable:
     def grow(rows: pa.Table) -> pa.Table:
-        x = _matrix(rows.column("x"), wide)
-        order, balls = cover_tree(x)
-        spots, ids = (rows.column(c).to_numpy()[order] for c in ("spot", "vec_id"))
-        columns = [spots, ids, x[order].ravel(), *balls]
-        names = ["spots", "ids", "x", *Balls._fields]
-        lists = {name: pa.array([column]) for name, column in zip(names, columns)}
+        """A block with its tree and the links within it."""
+        given = _filled(rows.column("x"), wide)
+        order, balls = cover_tree(_unit(given))
+        given, ids = given[order], rows.column("vec_id").to_numpy()[order]
+        x = _unit(given)
+        links = Links(x, None, least)
+        links.find(balls, balls)
+        columns = {
+            "centre": x[0],
+            "ids": ids,
+            "n_links": (links.of_x - 1).astype(np.int32),
+            "groups": links.group.astype(np.int32),
+            "linked_to": ids[links.group],
+            **{name: c if name == "radius" else c.astype(np.int32) for name, c in balls._asdict().items()},
+            "x": given.ravel().astype(rows.schema.field("x").type.value_type.to_pandas_dtype()),
+        }
+        lists = {name: pa.array([column]) for name, column in columns.items()}
         return pa.table({"block": rows.column("block")[:1], **lists})
 
     return grow
 
 
 def _compared(wide: int, least: float) -> Callable:
-    def compare(blocks: pa.Table) -> pa.Table:
-        """The links between two blocks, or within one."""
-
-        def values(row: int, name: str) -> np.ndarray:
-            return blocks.column(name)[row].values.to_numpy()
-
-        sides = range(len(blocks))
-        x = [values(row, "x").reshape(-1, wide) for row in sides]
-        trees = [Balls(*(values(row, name) for name in Balls._fields)) for row in sides]
-        links = Links(x[0], x[1] if len(x) > 1 else None, least)
-        links.find(trees[0], trees[-1])
-        n_links = np.concatenate([links.of_x, links.of_y]) if len(x) > 1 else links.of_x
-        ids, spots = (np.concatenate([values(row, name) for row in sides]) for name in ("ids", "spots"))
-        linked = np.flatnonzero(n_links)
-        found = {"spot": spots, "vec_id": ids, "n_links": n_links, "linked_to": ids[links.group]}
-        return pa.table({name: column[linked] for name, column in found.items()})
+    def links_between(a: pa.StructScalar, b: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+        def values(name: str) -> list[np.ndarray]:
+            return [side[name].values.to_numpy() for side in (a, b)]
+
+        x, y = (_unit(v.reshape(-1, wide).astype(float)) for v in values("x"))
+        columns = zip(*(values(name) for name in Balls._fields))
+        trees = [Balls(*(c if c.dtype == float else c.astype(np.int64) for c in tree)) for tree in columns]
+        links = Links(x, y, least)
+        in_a, in_b = values("groups")
+        links.group = np.concatenate([in_a, in_b + len(x)]).astype(np.int64)
+        before = np.unique(links.group)
+        links.find(*trees)
+        for side, counts in ((a, links.of_x), (b, links.of_y)):
+            place = np.flatnonzero(counts)
+            yield _found(block=np.full(len(place), side["block"].as_py()), place=place, n_links=counts[place])
+        # Links within a block are known, so one link joins two groups.
+        ids, after = np.concatenate(values("ids")), links.group[before]
+        joined = before != after
+        yield _found(a=ids[before[joined]], b=ids[after[joined]])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            for a, b in zip(pairs.column("a"), pairs.column("b")):
+                yield from links_between(a, b)
 
     return compare
 
 
+def _found(**columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_FOUND``, null in the columns that are not given."""
+    rows = len(next(iter(columns.values())))
+    kinds = {"block": pa.int32(), "place": pa.int32(), "n_links": pa.int64(), "a": pa.int64(), "b": pa.int64()}
+    return pa.record_batch({
+        name: pa.array(columns[name]).cast(kind) if name in columns else pa.nulls(rows, kind)
+        for name, kind in kinds.items()
+    })
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, least_cosine: float = LEAST_COSINE, block_rows: int = BLOCK
 ) -> DataFrame:
@@ -280,42 +322,39 @@ def near_duplicate_vectors(
 
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().column("x")
     wide = vectors.agg(F.max(F.size("x"))).first()[0] or 0
-    centres = _matrix(sample, wide)
+    centres = _unit(_filled(sample, wide))
     if wide:
         centres = centres[cover_tree(centres)[0]]
     placed = vectors.mapInArrow(_closest(centres), f"vec_id bigint, {kind}, cell int")
-    placed = written(placed.withColumn("spot", F.monotonically_increasing_id()), "placed-vectors")
     sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
     cells = F.broadcast(spark.createDataFrame(_packed(sizes, block_rows), "cell int, block int, n int"))
-    block = (F.col("block") + F.pmod(F.xxhash64("spot"), F.col("n"))).cast("int").alias("block")
-    blocks = placed.join(cells, "cell").select("vec_id", "x", "spot", block)
-    blocks = written(blocks.groupBy("block").applyInArrow(_grown(wide), _BLOCK), "vector-blocks")
+    # Rounding may place a vector elsewhere this time, even in a cell that was empty.
+    block = F.coalesce(F.col("block") + F.pmod(F.xxhash64("vec_id", "x"), F.col("n")), F.lit(0)).cast("int")
+    blocks = placed.join(cells, "cell", "left").select("vec_id", "x", block.alias("block"))
+    blocks = blocks.groupBy("block").applyInArrow(_grown(wide, least_cosine), f"{_BLOCK}, {kind}")
+    blocks = written(blocks, "vector-blocks")
 
     # Roots first: most pairs of blocks from different clusters end here.
-    root = blocks.select("block", F.slice("x", 1, wide).alias("centre"), F.col("radius")[0].alias("radius"))
-    root = written(root, "block-centres")
-    last = root.agg(F.max("block")).first()[0] or 0
-    pairs = root.select(F.col("block").alias("a"), F.explode(F.sequence("block", F.lit(last))).alias("b"))
-    cosine = F.aggregate(F.zip_with("x.centre", "y.centre", lambda v, w: v * w), F.lit(0.0), lambda s, v: s + v)
+    products = F.zip_with("a.centre", "b.centre", lambda v, w: v * w)
+    away = F.sqrt(F.greatest(2 - 2 * F.aggregate(products, F.lit(0.0), lambda s, v: s + v), F.lit(0.0)))
     reach = float(_distance(np.float64(least_cosine))) + SLACK
-    apart = F.sqrt(F.greatest(2 - 2 * cosine, F.lit(0.0))) > F.col("x.radius") + F.col("y.radius") + reach
-    pairs = (
-        pairs.join(root.alias("x"), F.col("a") == F.col("x.block"))
-        .join(root.alias("y"), F.col("b") == F.col("y.block"))
-        .filter(~apart)
-        .select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = written(
-        pairs.join(blocks, "block")
-        .repartition(parts, "a", "b")
-        .groupBy("a", "b")
-        .applyInArrow(_compared(wide, least_cosine), "spot bigint, vec_id bigint, n_links bigint, linked_to bigint"),
-        "vector-links",
+    near = away <= F.col("a.radius")[0] + F.col("b.radius")[0] + reach
+    # This join reads both sides again for each pair of partitions and shuffles neither.
+    others = blocks.select(F.struct("*").alias("b")).hint("shuffle_replicate_nl")
+    pairs = blocks.select(F.struct("*").alias("a")).join(others, (F.col("a.block") < F.col("b.block")) & near)
+    found = pairs.mapInArrow(_compared(wide, least_cosine), _FOUND)
+    found = written(found.groupBy("block", "place", "a", "b").agg(F.sum("n_links").alias("n_links")), "vector-links")
+
+    within = blocks.select("block", F.posexplode(F.arrays_zip("ids", "n_links", "linked_to")).alias("place", "v"))
+    links = within.select(F.col("v.ids").alias("a"), F.col("v.linked_to").alias("b"))
+    groups = components(links.unionByName(found.filter("block is null").select("a", "b")))
+    across = found.filter("block is not null").select("block", "place", F.lit(None).alias("vec_id"), "n_links")
+    counted = (
+        within.select("block", "place", F.col("v.ids").alias("vec_id"), F.col("v.n_links").alias("n_links"))
+        .unionByName(across)
+        .groupBy("block", "place")
+        .agg(F.max("vec_id").alias("vec_id"), F.sum("n_links").alias("n_links"))
     )
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("linked_to").alias("b")))
-    # A vector is also counted as linked with itself.
-    counted = found.groupBy("spot", "vec_id").agg((F.sum("n_links") - 1).alias("n_links"))
     component = F.coalesce("component", "vec_id")
     return (
         counted.select("vec_id", "n_links")
