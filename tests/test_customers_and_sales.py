@@ -135,3 +135,10 @@ def test_sales_roll_over_days_without_orders(spark):
     got = {r.order_date.day: (r.total_sales, r.sales_7d, r.sales_28d) for r in retail.rolling_sales(daily).collect()}
     assert got == {1: (5, 5, 5)} | {n: (0, 5, 5) for n in range(2, 8)} | {8: (0, 0, 5), 9: (2, 2, 7)}
     assert retail.rolling_sales(daily.limit(0)).collect() == []
+
+
+def test_combinations_of_pieces_are_not_broadcast(spark):
+    given = read_inputs(spark, data_dir("sf0.001"), "signups", "shoppers")
+    plan = signup_matching.likely_same_customers(*given)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -8,6 +8,9 @@ beginning at its beginning, the end at its end, or the middle with at most one
 character more or less on either side. Pairs that agree in the state, a piece
 of the name and a piece of the address are then compared in full. No pair
 within the limit is missed.
+
+A typed text has over a hundred combinations of pieces. So each is only a number
+beside the row's id, and the texts are fetched for the pairs that were found.
 """
 
 from __future__ import annotations
@@ -66,10 +69,11 @@ def typed_pieces(text: str, ends: tuple[int, int]) -> Column:
     return F.array_distinct(F.array_compact(F.array(*pieces, *middles, short)))
 
 
-def _keyed(rows: DataFrame, pieces) -> DataFrame:
-    return rows.withColumn("name_piece", F.explode(pieces("name", NAME_ENDS))).withColumn(
-        "address_piece", F.explode(pieces("address", ADDRESS_ENDS))
-    )
+def _keyed(rows: DataFrame, key: str, pieces) -> DataFrame:
+    """``key, pieces``: a hash of the state and a piece of both texts, for every combination."""
+    names = rows.select(key, "state", "address", F.explode(pieces("name", NAME_ENDS)).alias("name_piece"))
+    both = names.select(key, "state", "name_piece", F.explode(pieces("address", ADDRESS_ENDS)).alias("address_piece"))
+    return both.select(key, F.xxhash64("state", "name_piece", "address_piece").alias("pieces"))
 
 
 def likely_same_customers(signups: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -78,16 +82,23 @@ def likely_same_customers(signups: DataFrame, shoppers: DataFrame) -> DataFrame:
 
     Case and outer spaces don't count; a null or empty field matches nothing.
     """
-    typed = _keyed(people(signups, "signup_id"), typed_pieces)
-    known = _keyed(people(shoppers, "customer_id"), known_pieces)
+    typed, known = people(signups, "signup_id"), people(shoppers, "customer_id")
+    # Spark estimates both sides without their combinations and might broadcast them.
+    pairs = (
+        _keyed(typed, "signup_id", typed_pieces)
+        .hint("merge")
+        .join(_keyed(known, "customer_id", known_pieces).hint("merge"), "pieces")
+        .select("signup_id", "customer_id")
+        .distinct()
+    )
     # Spark gives -1 where the distance exceeds the limit, without computing it.
     edits = {
         f"{c}_edits": F.levenshtein(F.col(f"typed.{c}"), F.col(f"known.{c}"), MOST_EDITS) for c in ("name", "address")
     }
-    same = [F.col(f"typed.{c}") == F.col(f"known.{c}") for c in ("state", "name_piece", "address_piece")]
     return (
-        typed.alias("typed")
-        .join(known.alias("known"), same)
+        pairs.join(typed.alias("typed"), "signup_id")
+        .join(known.alias("known"), "customer_id")
+        .filter(F.col("typed.state") == F.col("known.state"))
         .select("signup_id", "customer_id", *[e.alias(c) for c, e in edits.items()])
         .filter("name_edits >= 0 and address_edits >= 0")
         .distinct()
