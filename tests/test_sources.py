@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierline import schemas
 from tierline import sources as src
+from tierline.sources.files import file_headers
 
 # Made-up customers: a zip code with a leading zero, a comma in an address,
 # an empty email and a null city.
@@ -164,3 +165,14 @@ def test_saved_table_moves_without_a_gap(spark, scratch_dir, monkeypatch):
     other = src.save_table(spark.range(2).selectExpr("id", "id AS more"), name, scratch_dir)
     assert "DROP" in statements and other.columns == ["id", "more"]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_headers_are_found_without_sorting_lines(spark, tmp_path):
+    for n in range(30):
+        (tmp_path / f"{n}.csv").write_text(f"head {n}\n" + "a line\n" * (n % 4))
+    (tmp_path / "long.csv").write_text("head long\n" + "a line\n" * 25_000)
+    headers = file_headers(spark, str(tmp_path))
+    found = {os.path.basename(r.file_path): r.header for r in headers.collect()}
+    assert found == {f"{n}.csv": f"head {n}" for n in [*range(30), "long"]}
+    assert headers.count() == 31
+    assert "Sort" not in headers._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,11 @@ number 501).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,25 +87,36 @@ def describe(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "col_name string, data_type string")
 
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of all neighbouring lines that have the same ``file_path``."""
+    last = None
+    for lines in batches:
+        if len(lines):
+            paths = lines.column("file_path")
+            changed = pc.not_equal(paths[1:], paths[:-1])
+            yield lines.filter(pa.concat_arrays([pa.array([paths[0].as_py() != last]), changed]))
+            last = paths[-1].as_py()
+
+
 def file_headers(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """The first line of every file in a folder: ``file_path, header``.
 
     Lines are read as text. Only splits that start at byte 0 can hold a
     header, and within a split lines keep their order, so the header is the
-    earliest such line of each file. The aggregation is partial per task,
-    so only one row per file and task is shuffled.
+    earliest such line of each file. Lines pass by one batch at a time; none
+    are sorted or shuffled.
     """
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = (
         reader.text(folder)
-        .withColumn("file_path", F.input_file_name())
-        .withColumn("block_start", F.input_file_block_start())
-        .withColumn("seq", F.monotonically_increasing_id())
+        .select(F.input_file_name().alias("file_path"), F.col("value").alias("header"),
+                F.input_file_block_start().alias("block_start"))
         .filter(F.col("block_start") == 0)
+        .select("file_path", "header")
     )
-    return lines.groupBy("file_path").agg(F.min_by("value", "seq").alias("header"))
+    return lines.mapInArrow(_first_lines, "file_path string, header string")
 
 
 def header_check(
