@@ -8,10 +8,11 @@ is not read, and the next run takes the same number and replaces its folders.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.plans.order_feed import accepted_lines, quarantined_lines, typed_lines
+from tierline.plans.runs import complete_run as _complete
+from tierline.plans.runs import completed_runs
 from tierline.session import materialize
 from tierline.sources import write_by_month, write_parquet
 
@@ -21,22 +22,6 @@ _ORDERS = (
 )
 
 
-def completed_runs(spark: SparkSession, out_dir: str) -> int:
-    """How many runs are complete; they are numbered from 0."""
-    try:
-        completed = spark.read.schema("number int").parquet(f"{out_dir}/completed")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-    return completed.select("number").distinct().count()
-
-
-def complete_run(spark: SparkSession, out_dir: str, run: int) -> None:
-    """Count run number ``run`` as complete from now on."""
-    write_parquet(spark.createDataFrame([(run,)], "number int").coalesce(1), f"{out_dir}/completed/run={run}")
-
-
 def _read(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """What the completed runs wrote; folders of other runs are pruned."""
     runs = completed_runs(spark, out_dir)
@@ -71,4 +56,4 @@ def ingest_new_files(spark: SparkSession, feed: DataFrame, out_dir: str) -> None
     write_by_month(accepted_lines(typed), f"{out_dir}/orders/run={run}", "order_date", ["order_id", "file_name", "line_no"])
     write_parquet(quarantined_lines(typed), f"{out_dir}/quarantine/run={run}")
     write_parquet(typed.select("file_name").distinct(), f"{out_dir}/files/run={run}")
-    complete_run(spark, out_dir, run)
+    _complete(spark, out_dir, run)

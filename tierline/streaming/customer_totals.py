@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline import functions as tf
-from tierline.plans.feed_increment import complete_run, completed_runs
 from tierline.plans.order_feed import ORDER_FEED_UPSERT_SQL
+from tierline.plans.runs import complete_run, completed_runs
 from tierline.schemas import ORDER_FEED
 from tierline.sources import write_parquet, written
 from tierline.streaming import version_log
