@@ -55,3 +55,10 @@ def test_streamed_files_are_folded_and_folded_batches_go(spark, scratch_dir):
     assert_same(version_log.snapshot(spark, log), data_dir("odd"), version_log.CURRENT_VERSIONS_SQL)
     # Of the batches of earlier folds, no row is left in the turn in use.
     assert version_log._stored(spark, f"{log}/batches/turn=1").count() == 0
+
+
+def test_versions_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    spark.createDataFrame([], version_log.VERSION).write.parquet(f"{tmp_path}/log")
+    versions = spark.read.schema(version_log.VERSION).parquet(f"{tmp_path}/log")
+    plan = version_log.latest(versions)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan.rsplit("SortAggregate", 1)[1]

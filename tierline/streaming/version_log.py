@@ -35,8 +35,12 @@ VERSION = (
 
 
 def latest(versions: DataFrame) -> DataFrame:
-    """Per order id, the version with the latest arrival key."""
-    return versions.groupBy("order_id").agg(F.max(F.struct(*KEY, *VALUES)).alias("_v")).select(
+    """Per order id, the version with the latest arrival key.
+
+    Such an aggregate sorts its rows. They are dealt out by order first, because a
+    task that reads files would sort all rows of a large, well compressed piece.
+    """
+    return versions.repartition("order_id").groupBy("order_id").agg(F.max(F.struct(*KEY, *VALUES)).alias("_v")).select(
         "order_id", *[F.col(f"_v.{c}").alias(c) for c in [*VALUES, *KEY]]
     )
 
