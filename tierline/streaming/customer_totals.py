Merge order batches into the log's snapshot without sorting it

Symptom: customer_totals_refresh_job spills to disk at every refresh and fold, as each task sorts its share of all orders, file names included, up to twice.
Evidence: With 10.5 million orders and 2 GB of heap, Spark's event log shows 2,689 MB spilled for 0.2 GB of input. Of that, 2,479 MB come from finding the latest version of every order in the snapshot and the batches, though the snapshot has one version of each.
Fix: Only the batches since the last fold are reduced to their latest versions. These are hashed and the snapshot streams past them, so a task holds its share of the batches and not of all orders. A refresh uses the same merge instead of two more joins over all versions.
Effect: at 1 GB of input CPU 1561 -> 1158 s, shuffle 9.21 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.13 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1661 -> 302 MB; at 6 GB of input CPU 8163 -> 4940 s, shuffle 75.18 -> 48.27 GB, spill 3.45 -> 0.25 GB, read 32.24 -> 25.48 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 2383 -> 1176 MB; with hot keys, at 1 GB of input CPU 1330 -> 1114 s, shuffle 9.12 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.03 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 1661 -> 302 MB.

@@ -61,8 +61,7 @@ def refresh_totals(lines: DataFrame, batch_id: int, out_dir: str) -> None:
     # Whoever is named in any version: a customer may lose an order to another.
     customers = versions.join(arrived, "order_id", "left_semi").select("customer_id").distinct()
     customers = written(customers, "changed-customers")
-    orders = versions.join(customers, "customer_id", "left_semi").select("order_id").distinct()
-    current = version_log.latest(versions.join(orders, "order_id", "left_semi"))
+    current = version_log.current_orders(spark, log)
     renewed = customer_totals(current.join(customers, "customer_id", "left_semi"))
     others = saved_totals(spark, out_dir).join(customers, "customer_id", "left_anti")
     write_parquet(others.unionByName(renewed), f"{out_dir}/report/slot={run % 2}")

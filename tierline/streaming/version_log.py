@@ -61,7 +61,8 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], VERSION)
+        # With the limit, the planner knows that there are no rows and drops joins with them.
+        return spark.createDataFrame([], VERSION).limit(0)
 
 
 def start_log(orders: DataFrame, log_dir: str) -> None:
@@ -89,15 +90,31 @@ def snapshot(spark: SparkSession, log_dir: str) -> DataFrame:
     return _stored(spark, f"{log_dir}/snapshot/slot={folds_done(spark, log_dir) % 2}")
 
 
+def batches(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The versions that all batches added since the last fold."""
+    return _stored(spark, f"{log_dir}/batches/turn={folds_done(spark, log_dir) % 2}")
+
+
 def all_versions(spark: SparkSession, log_dir: str) -> DataFrame:
     """The snapshot and the batches since, with several versions of some orders."""
-    turn = folds_done(spark, log_dir) % 2
-    return snapshot(spark, log_dir).unionByName(_stored(spark, f"{log_dir}/batches/turn={turn}"))
+    return snapshot(spark, log_dir).unionByName(batches(spark, log_dir))
 
 
 def current_orders(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The latest version of every order in the snapshot and the batches since."""
-    return latest(all_versions(spark, log_dir))
+    """The latest version of every order in the snapshot and the batches since.
+
+    The snapshot has one version of each order, so only the batches are reduced.
+    What they leave is hashed and the snapshot is read past it, which spares
+    sorting all orders. A task hashes its share of the batches of one fold,
+    however many orders there are.
+    """
+    version = F.struct(*KEY, *VALUES)
+    stored = snapshot(spark, log_dir).select("order_id", version.alias("_stored"))
+    added = latest(batches(spark, log_dir)).select("order_id", version.alias("_added"))
+    newest = stored.join(added.hint("shuffle_hash"), "order_id", "full_outer").select(
+        "order_id", F.greatest("_stored", "_added").alias("_v")
+    )
+    return newest.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in [*VALUES, *KEY]])
 
 
 def fold(spark: SparkSession, log_dir: str) -> None:
