@@ -89,6 +89,28 @@ def test_merge_changes_by_hand(spark):
     ]
 
 
+def test_merge_changes_with_repeated_orders(spark):
+    day = dt.date(2024, 3, 1)
+    columns = "order_id bigint, customer_id bigint, order_date date, status string, total_amount decimal(18,2)"
+    same, other = (1, 1, day, "Shipped", Decimal(4)), (1, 1, day, "Shipped", Decimal(3))
+    # Two more rows that differ before the merge, but give the same row of the report.
+    named = [(2, 1, day, status, Decimal(5)) for status in ("a", "b", "b")]
+    base = spark.createDataFrame([same, other, same, *named, (None, 1, day, "Shipped", None)], columns)
+    feed = spark.createDataFrame([line(2, 1, 1), line(3, 2, 1), line(3, 2, 1), line(4, "", 1)], ORDER_FEED)
+    got = merge_check.merge_changes(base, feed).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, "changed", ["total_amount"], Decimal(1)),
+        (1, "changed", ["total_amount"], Decimal(2)),
+        (2, "changed", ["status"], Decimal(0)),
+        (2, "changed", ["status"], Decimal(0)),
+    ]
+
+
+def test_merge_report_shuffles_each_table_once(spark):
+    report = merge_check.run_merge_change_report(spark, data_dir("sf0.1"))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 RECORDS = [
     ('{"order_id": 1, "customer_id": "2", "order_date": "2024-02-29", "total_amount": 12.5, "status": " x "}',
      (1, 2, dt.date(2024, 2, 29), " x ", Decimal("12.5"), [])),

Shuffle the orders table once for the merge report

Symptom: merge_change_report shuffles about four times what it reads.
Evidence: The whole orders table was shuffled by all columns to drop repeated rows, and then again by order id for the join: 188 of 205 MB in the profiler's run over 0.05 GB.
Fix: Repeated rows are dropped after the join, where rows of an order are already together and only orders in the feed are left. The join hashes the feed's orders, one row each, so the table is not sorted either and an order with many copies is streamed.
Effect: at 1 GB of input CPU 329 -> 279 s, shuffle 2.08 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 155 MB; at 6 GB of input CPU 1436 -> 928 s, shuffle 12.62 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 447 -> 281 s, shuffle 2.06 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 155 MB.

@@ -16,17 +16,23 @@ def merge_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
     Only orders with a valid line can change, so the others are not looked at.
     ``changed_columns`` names the columns that differ as stored; a null or
     missing amount counts as 0 in ``amount_change``.
+
+    ``base`` is shuffled once and read unsorted past the hashed orders of
+    ``feed``. Its repeated rows are dropped after that, where the rows of an
+    order are already together.
     """
     values = ORDER_COLUMNS[1:]
-    before = base.select("order_id", F.struct(*values).alias("before")).distinct()
+    before = base.select(*[F.col(c).alias(f"before_{c}") for c in ORDER_COLUMNS])
     after = latest_versions(accepted_lines(type_lines(feed)))
     changed = F.array_compact(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in values])
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before_{c}")), F.lit(c)) for c in values])
     )
-    added = F.col("before").isNull()
-    change = F.coalesce("total_amount", F.lit(0)) - F.coalesce("before.total_amount", F.lit(0))
+    added = F.col("before_order_id").isNull()
+    change = F.coalesce("total_amount", F.lit(0)) - F.coalesce("before_total_amount", F.lit(0))
     return (
-        after.join(before, "order_id", "left")
+        after.hint("shuffle_hash")
+        .join(before, F.col("order_id") == F.col("before_order_id"), "left")
+        .distinct()
         .select(
             "order_id",
             F.when(added, "added").otherwise("changed").alias("change"),
