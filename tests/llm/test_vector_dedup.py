@@ -126,3 +126,33 @@ def test_given_vectors(spark, folder):
     given = read_input(spark, data_dir(folder), "embeddings").collect()
     rows = [(r.vec_id, r.embedding) for r in given]
     assert sorted((tuple(r) for r in found), key=str) == by_all_pairs(rows)
+
+
+def test_cosines_next_to_the_least_one():
+    rng = np.random.default_rng(9)
+    x = np.linalg.qr(rng.normal(size=(256, 256)))[0][:200]
+    cosine = 0.95 + np.array([1e-9, -1e-9, 1e-12, -1e-12])[np.arange(100) % 4][:, None]
+    x[100:] = cosine * x[:100] + np.sqrt(1 - cosine**2) * x[100:]
+    order, balls = cover_tree(x)
+    links = Links(x[order], None, 0.95)
+    links.find(balls, balls)
+    assert links.of_x[np.argsort(order)].tolist() == [2, 1] * 100
+
+
+def test_single_vectors_are_compared_once(monkeypatch):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(2000, 64))
+    x[:40] = x[0] + rng.normal(size=(40, 64)) * 0.6
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    order, balls = cover_tree(x)
+    settled, compared = Links._settled, []
+
+    def counted(links, a, b):
+        compared.append(len(a.size) * len(b.size))
+        return settled(links, a, b)
+
+    monkeypatch.setattr(Links, "_settled", counted)
+    links = Links(x[order], None, 0.95)
+    links.find(balls, balls)
+    assert links.of_x.tolist() == (x[order] @ x[order].T >= 0.95).sum(axis=1).tolist()
+    assert sum(compared) < 1.3 * len(x) ** 2

@@ -58,11 +58,14 @@ class Balls(NamedTuple):
     part: np.ndarray
     parts: np.ndarray
 
+    def within(self, start: int, end: int) -> Balls:
+        return Balls(*(column[start:end] for column in self))
+
     def strips(self, ball: int) -> Iterator[tuple[int, Balls]]:
         """The parts of a ball, some at a time, with the number of the first."""
         end = self.part[ball] + self.parts[ball]
         for at in range(self.part[ball], end, STRIP):
-            yield at, Balls(*(column[at : min(at + STRIP, end)] for column in self))
+            yield at, self.within(at, min(at + STRIP, end))
 
     def points(self) -> Balls:
         """The vectors of these neighbouring balls, each as a ball."""
@@ -105,6 +108,8 @@ def cover_tree(x: np.ndarray) -> tuple[np.ndarray, Balls]:
                 parts = [(members[i : i + 1], 0.0) for i in range(size)]
                 break
             parts = _parts(x, members, 0.5**level)
+            # The widest first, after that of the centre: single vectors are then compared apart from them.
+            parts[1:] = sorted(parts[1:], key=lambda part: -part[1])
             level += 1
         ball[3:] = (len(balls), len(parts)) if parts else (at, 1)
         for part, radius in parts:
@@ -128,6 +133,9 @@ class Links:
         self.x, self.y = x, x if y is None else y
         self.least, self.reach = least, float(_distance(np.float64(least)))
         self.of_x, self.of_y = np.zeros(len(x), np.int64), np.zeros(len(self.y), np.int64)
+        self.rough_x = x.astype(np.float32)
+        self.rough_y = self.rough_x if y is None else y.astype(np.float32)
+        self.rounding = (x.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self.offset = 0 if y is None else len(x)
         self.group = np.arange(self.offset + len(self.y))
 
@@ -136,31 +144,48 @@ class Links:
         pairs = [(0, 0)]
         while pairs:
             p, q = pairs.pop()
-            b_at, b_end = y_balls.part[q], y_balls.part[q] + y_balls.parts[q]
-            b = Balls(*(column[b_at:b_end] for column in y_balls))
+            b_at = y_balls.part[q]
+            b = y_balls.within(b_at, b_at + y_balls.parts[q])
             for a_at, a in x_balls.strips(p):
-                linked, opened = self._settled(a, b)
-                if len(opened[0]) * OPENING <= a.size.sum() * b.size.sum():
-                    self._record(a, b, *linked)
+                (i, j), opened = self._settled(a, b)
+                # Wide balls come first, so those after the last opened one are settled.
+                end = opened[1].max(initial=-1) + 1
+                if len(opened[0]) * OPENING <= a.size.sum() * b.size[:end].sum():
+                    self._record(a, b, i, j)
                     pairs.extend(zip((opened[0] + a_at).tolist(), (opened[1] + b_at).tolist()))
                     continue
-                points, others = a.points(), b.points()
+                settled = j >= end
+                self._record(a, b.within(end, len(b.size)), i[settled], j[settled] - end)
+                points, others = a.points(), b.within(0, end).points()
                 for at in range(0, len(points.size), STRIP):
-                    some = Balls(*(column[at : at + STRIP] for column in points))
+                    some = points.within(at, at + STRIP)
                     self._record(some, others, *self._settled(some, others)[0])
 
     def _settled(self, a: Balls, b: Balls) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Pairs of balls whose members are all linked, and pairs that must be opened."""
-        cosine = self.x[a.first] @ self.y[b.first].T
         # The widest ball of ``a`` first, so that radii are added up for few pairs.
         furthest = np.minimum(self.reach + a.radius.max() + b.radius + SLACK, 2)
-        i, j = np.divmod(np.flatnonzero(cosine >= 1 - furthest**2 / 2 - SLACK), len(b.size))
-        cosine, radii = cosine[i, j], a.radius[i] + b.radius[j]
+        i, j, cosine = self._close(a, b, 1 - furthest**2 / 2 - SLACK)
+        radii = a.radius[i] + b.radius[j]
         away, single = _distance(cosine), (a.size[i] == 1) & (b.size[j] == 1)
         linked = np.where(single, cosine >= self.least, away + radii <= self.reach - SLACK)
         opened = ~single & ~linked & (away <= self.reach + radii + SLACK)
         return (i[linked], j[linked]), (i[opened], j[opened])
 
+    def _close(self, a: Balls, b: Balls, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of balls whose centres have at least the cosine given for that of ``b``, and their cosines."""
+        if len(a.size) * len(b.size) > OPENING:
+            # Single precision rules out most pairs in half the time.
+            rough = self.rough_x[a.first] @ self.rough_y[b.first].T
+            i, j = np.divmod(np.flatnonzero(rough >= (least - self.rounding).astype(np.float32)), len(b.size))
+            if 2 * len(i) <= len(b.size):  # else copies of their vectors would take more than a block
+                cosine = np.einsum("ij,ij->i", self.x[a.first[i]], self.y[b.first[j]])
+                near = cosine >= least[j]
+                return i[near], j[near], cosine[near]
+        cosine = self.x[a.first] @ self.y[b.first].T
+        i, j = np.divmod(np.flatnonzero(cosine >= least), len(b.size))
+        return i, j, cosine[i, j]
+
     def _record(self, a: Balls, b: Balls, i: np.ndarray, j: np.ndarray) -> None:
         if not len(i):
             return
